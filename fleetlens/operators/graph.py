@@ -96,3 +96,36 @@ def reachability(edges: DataFrame, scope: Sequence[str], src: str, dst: str) ->
         known = _checkpoint(known.unionByName(new))
         frontier = new
     return known.select(*scope, F.col("s").alias(src), F.col("t").alias(dst), "depth")
+
+
+def walk_from(starts: DataFrame, edges: DataFrame, scope: Sequence[str], node: str,
+              succ: str) -> DataFrame:
+    """Every node on the walk from each scope's start node, with its position.
+
+    ``starts`` holds one start node per scope; ``edges`` at most one successor per
+    node. Jump tables J_k (the node 2^k steps ahead) are built by doubling, then
+    the walk is expanded from the start by adding, for k from high to low, the
+    nodes 2^k ahead of every node found so far. Both phases take about
+    log2(longest walk) joins, and walks of any length come out whole.
+    """
+    scope = list(scope)
+    j0 = _checkpoint(edges.select(*scope, F.col(node).alias("n"), F.col(succ).alias("s")))
+    jumps = [j0]
+    while True:
+        prev = jumps[-1]
+        nxt = (prev.alias("a").join(prev.alias("b"),
+                                    [F.col(f"a.{c}") == F.col(f"b.{c}") for c in scope]
+                                    + [F.col("a.s") == F.col("b.n")])
+                   .select(*[F.col(f"a.{c}") for c in scope], F.col("a.n"), F.col("b.s")))
+        nxt = _checkpoint(nxt)
+        if nxt.limit(1).count() == 0:
+            break
+        jumps.append(nxt)
+    found = _checkpoint(starts.select(*scope, F.col(node).alias("n"),
+                                      F.lit(0).cast("long").alias("pos")))
+    for k in range(len(jumps) - 1, -1, -1):
+        ahead = (found.join(jumps[k], [*scope, "n"])
+                      .select(*scope, F.col("s").alias("n"),
+                              (F.col("pos") + F.lit(1 << k)).alias("pos")))
+        found = _checkpoint(found.unionByName(ahead))
+    return found.select(*scope, F.col("n").alias(node), "pos")
