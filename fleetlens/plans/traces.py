@@ -138,8 +138,7 @@ def expensive_queries(trace: DataFrame, n: int) -> DataFrame:
         F.coalesce(F.sum("reads"), F.lit(0)).cast("bigint").alias("total_reads"),
         F.avg("duration_us").alias("avg_duration_us"),
         F.min("start_time").alias("first"), F.max("start_time").alias("last"))
-    minutes = (F.unix_micros(F.col("last").cast("timestamp"))
-               - F.unix_micros(F.col("first").cast("timestamp"))) / F.lit(60_000_000.0)
+    minutes = F.timestamp_diff("MICROSECOND", F.col("first"), F.col("last")) / F.lit(60_000_000.0)
     per_min = F.col("executions") / F.when(minutes < 1, F.lit(1.0)).otherwise(minutes)
     return (g.select("server_name", "text_data", "executions",
                      per_min.alias("executions_per_minute"), "total_cpu_ms", "total_reads",
