@@ -51,20 +51,27 @@ def ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal",
                   .drop(_PID, _LOCAL, "__off"))
 
 
-def running_sum(df: DataFrame, order: Sequence[Column], value: str, name: str,
-                partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = sum of ``value`` over all rows up to and including this one in ``order``."""
+def running_sum(df: DataFrame, order: Sequence[Column], values: str | Sequence[str],
+                names: str | Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Add running sums (``names``) of ``values`` over all rows up to this one in ``order``."""
+    values = [values] if isinstance(values, str) else list(values)
+    names = [names] if isinstance(names, str) else list(names)
     n = partitions or shuffle_partitions(df.sparkSession)
     ranged = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
     local_w = Window.partitionBy(_PID).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    tagged = _stable(ranged.withColumn("__local_sum", F.sum(value).over(local_w)))
-    totals = tagged.groupBy(_PID).agg(F.sum(value).alias("__t"))
+    tagged = ranged
+    for v in values:
+        tagged = tagged.withColumn(f"__local_{v}", F.sum(v).over(local_w))
+    tagged = _stable(tagged)
+    totals = tagged.groupBy(_PID).agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
     w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_PID, F.coalesce(F.sum("__t").over(w), F.lit(0)).alias("__off"))
-    return (tagged.join(F.broadcast(offsets), _PID)
-                  .withColumn(name, F.col("__off") + F.col("__local_sum"))
-                  .drop(_PID, "__local_sum", "__off"))
+    offsets = totals.select(_PID, *[F.coalesce(F.sum(f"__t_{v}").over(w), F.lit(0))
+                                    .alias(f"__off_{v}") for v in values])
+    out = tagged.join(F.broadcast(offsets), _PID)
+    for v, name in zip(values, names):
+        out = out.withColumn(name, F.col(f"__off_{v}") + F.col(f"__local_{v}"))
+    return out.drop(_PID, *[f"__local_{v}" for v in values], *[f"__off_{v}" for v in values])
 
 
 def dense_rank_within(df: DataFrame, group_cols: Sequence[str], order_col: str,
