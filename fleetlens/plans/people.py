@@ -353,3 +353,24 @@ def run_layout_fragmentation(spark: SparkSession, folder: str) -> DataFrame:
 def run_layout_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return layout.layout_rebuild(spark, table_path(folder, "people"), KEY,
                                  scratch_path(spark, "people-rebuilt"), "rebuild")
+
+
+def run_bulk_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the table as tab-separated text and return the rows read back from the files."""
+    from fleetlens.sources.delimited import bulk_export, bulk_import
+    people = _people(spark, folder)
+    path = scratch_path(spark, "people-export")
+    bulk_export(people, path)
+    return bulk_import(spark, path, people.schema)
+
+
+def run_bulk_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Import exported text files into a new table with the declared schema."""
+    from fleetlens.sources.delimited import bulk_export, bulk_import
+    people = _people(spark, folder)
+    path = scratch_path(spark, "people-export")
+    bulk_export(people, path)
+    loaded = bulk_import(spark, path, people.schema)
+    target = scratch_path(spark, "people-imported")
+    loaded.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(people.schema).parquet(target)
