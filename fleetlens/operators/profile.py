@@ -3,7 +3,7 @@
 Exact distinct counts over many columns are computed from one long-form
 aggregate ((column, value) -> count) instead of one COUNT(DISTINCT) per column,
 which Spark would expand into a copy of every row per column. The approximate
-profile uses HyperLogLog++ sketches that merge on the map side.
+profile uses HyperLogLog sketches that merge on the map side.
 """
 
 from __future__ import annotations
@@ -46,12 +46,18 @@ def column_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
                     (F.col("__len") / F.col("__nn")).alias("avg_length"))
 
 
-def approx_column_stats(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and nulls, and estimated distinct values, for every column of a table."""
+def approx_column_stats(df: DataFrame, table_name: str, lg_k: int = 14) -> DataFrame:
+    """Exact rows and nulls, and estimated distinct values, for every column of a table.
+
+    Distinct values come from HyperLogLog sketches with 2^lg_k buckets
+    (relative standard error about 1.04 / sqrt(2^lg_k): 0.8% at the default),
+    merged on the map side, so the cost is one scan and one tiny shuffle.
+    """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(df.columns):
         aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"__n{i}"))
-        aggs.append(F.approx_count_distinct(_as_text(df, c), rsd).alias(f"__d{i}"))
+        aggs.append(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_as_text(df, c), lg_k)),
+                               F.lit(0)).alias(f"__d{i}"))
     one = df.agg(*aggs)
     stacked = one.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("nulls"),

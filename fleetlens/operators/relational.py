@@ -1,9 +1,12 @@
 """Small relational building blocks shared by the reports.
 
 Collectors redeliver whole chunks, so most inputs carry exact copies of rows.
-``distinct_by`` keeps one row per identifying key; because the copies are
-identical, any survivor is the right one, and Spark can deduplicate with a
-partial (map-side) aggregate before the shuffle.
+``distinct_by`` keeps one row per identifying key. Because rows with equal keys
+are identical copies, this is a plain DISTINCT over whole rows, which Spark
+runs as a hash aggregate (rows as grouping keys, no buffers) with a map-side
+partial step; the rows are hash-partitioned on the identifying key alone,
+into the session's shuffle partition count, so the CPU-heavy work that follows
+(XML parsing, regular expressions) keeps its parallelism even on small inputs.
 """
 
 from __future__ import annotations
@@ -12,11 +15,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fleetlens.session import shuffle_partitions
 
-def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for inputs whose rows with equal keys are identical copies."""
-    return df.dropDuplicates(list(keys))
+
+def distinct_by(df: DataFrame, keys: Sequence[str], fence: bool = False) -> DataFrame:
+    """One row per key, for inputs whose rows with equal keys are identical copies.
+
+    Later filters are pushed below a DISTINCT (valid, since copies are equal),
+    so cheap predicates shrink the shuffle. With ``fence`` the deduplication
+    keeps later filters above it instead: use it when those filters are costly
+    (parsing a document), so that each row is evaluated once, after the copies
+    are gone.
+    """
+    keyed = df.repartition(shuffle_partitions(df.sparkSession), *keys)
+    if fence or any(isinstance(f.dataType, T.MapType) for f in df.schema.fields):
+        return keyed.dropDuplicates(list(keys))
+    return keyed.distinct()
 
 
 def where_null_false(cond: Column) -> Column:

@@ -323,13 +323,21 @@ def approx_top_statements(trace: DataFrame, k: int = 20) -> DataFrame:
     return texts.select("text_data", "est_count").orderBy(F.col("est_count").desc(), "text_data")
 
 
-def approx_distinct_logins(trace: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Events, and estimated distinct logins and hosts, per server and day."""
+def approx_distinct_logins(trace: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Events, and estimated distinct logins and hosts, per server and day.
+
+    HyperLogLog sketches (2^lg_k buckets, about 0.8% standard error at the
+    default) merge on the map side; an all-null group estimates exactly 0.
+    """
     ev = clean_trace(trace).withColumn("day", F.to_date("start_time"))
+
+    def estimate(c):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.lower(c), lg_k)), F.lit(0))
+
     return ev.groupBy("server_name", "day").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct(F.lower("login_name"), rsd).alias("logins"),
-        F.approx_count_distinct(F.lower("host_name"), rsd).alias("hosts"))
+        estimate("login_name").alias("logins"),
+        estimate("host_name").alias("hosts"))
 
 
 # --------------------------------------------------------------------------- jobs over a folder
