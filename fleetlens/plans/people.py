@@ -69,10 +69,10 @@ def new_people_from_log(people: DataFrame, change_log: DataFrame) -> DataFrame:
 INSERT_ROWS_SQL = """
 SELECT * FROM people
 UNION ALL
-SELECT people_id, arg_min(fname, lsn), arg_min(lname, lsn), NULL, NULL, NULL, NULL, 'Unknown', NULL
+SELECT people_id, fname, lname, NULL, NULL, NULL, NULL, 'Unknown', NULL
 FROM (SELECT DISTINCT ON (lsn) * FROM change_log WHERE op = 'I' AND committed)
 WHERE people_id NOT IN (SELECT people_id FROM people)
-GROUP BY people_id
+QUALIFY row_number() OVER (PARTITION BY people_id ORDER BY lsn) = 1
 """
 
 UPDATE_WHERE_SQL = """
