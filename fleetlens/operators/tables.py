@@ -84,10 +84,61 @@ def delete_where(table: DataFrame, cond: Column) -> DataFrame:
     return table.where(~F.coalesce(cond, F.lit(False)))
 
 
-def truncate_reload(spark: SparkSession, target: str, query: DataFrame) -> DataFrame:
-    """Empty the table at ``target`` keeping its schema, then load ``query`` into it."""
-    schema = spark.read.parquet(target).schema
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(target)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def append_new(batch: DataFrame, target: str, keys: Sequence[str],
+               partition_by: Sequence[str] = ()) -> None:
+    """Append the rows whose keys ``target`` lacks; repeating an append adds nothing.
+
+    Existing keys are read only from the table partitions the rows belong to
+    (the anti-join includes the partition columns, so Spark prunes the rest).
+    With partition columns, rows are range-partitioned on (partition columns,
+    keys): each task writes a contiguous key range into one or two table
+    partitions, and a partition holding most of the rows is split across tasks.
+    """
+    spark = batch.sparkSession
+    if path_exists(spark, target):
+        have = spark.read.parquet(target).select(*partition_by, *keys)
+        batch = batch.join(have, [*partition_by, *keys], "left_anti")
+    w = batch
+    if partition_by:
+        w = batch.repartitionByRange(*partition_by, *keys)
+    writer = w.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+
+
+def table_versions(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers of a versioned table folder (``<table>/v=<n>``), ascending."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(table)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(p)
+                  if st.getPath().getName().startswith("v="))
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The latest version of a versioned table."""
+    return spark.read.parquet(f"{table}/v={table_versions(spark, table)[-1]}")
+
+
+def truncate_reload(spark: SparkSession, table: str, query: DataFrame) -> DataFrame:
+    """Empty a versioned table keeping its schema, then load ``query`` into it.
+
+    The emptied table is a new version holding only the schema; the load
+    appends to that version. Earlier versions stay as they are.
+    """
+    versions = table_versions(spark, table)
+    schema = spark.read.parquet(f"{table}/v={versions[-1]}").schema
+    target = f"{table}/v={versions[-1] + 1}"
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(target)
     query.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
         .write.mode("append").parquet(target)
     return spark.read.schema(schema).parquet(target)

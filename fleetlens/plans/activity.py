@@ -75,8 +75,10 @@ WHERE command IN ('RESTORE VERIFYON', 'RESTORE DATABASE', 'BACKUP DATABASE', 'RE
 def connection_summary(snapshots: DataFrame, min_count: int = 1) -> DataFrame:
     """User connections per snapshot by client address, host and program."""
     s = clean_snapshots(snapshots).where(F.col("is_user_process") == 1)
+    # After de-duplication a session appears once per snapshot, so counting rows
+    # counts distinct sessions without a distinct aggregation.
     g = s.groupBy("server_name", "sample_ts", "client_net_address", "host_name", "program_name") \
-         .agg(F.count_distinct("session_id").alias("connections"))
+         .agg(F.count(F.lit(1)).alias("connections"))
     return g.where(F.col("connections") >= min_count)
 
 

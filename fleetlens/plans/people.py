@@ -262,9 +262,10 @@ def run_delete_where(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_truncate_reload(spark: SparkSession, folder: str) -> DataFrame:
-    target = _working_copy(spark, folder, "people-reload")
+    table = scratch_path(spark, "people-reload")
+    _people(spark, folder).write.mode("errorifexists").parquet(f"{table}/v=0")
     query = _people(spark, folder).where(F.col("country").isin("Mexico", "Spain"))
-    return tables.truncate_reload(spark, target, query)
+    return tables.truncate_reload(spark, table, query)
 
 
 def run_select_into(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,10 +88,12 @@ def test_new_version_never_overwrites_its_input(spark, odd_people):
 
 
 def test_truncate_reload_empty_list_keeps_schema(spark, odd_people):
-    target = fresh("t")
-    odd_people.write.parquet(target)
-    out = tables.truncate_reload(spark, target, odd_people.where(F.col("country").isin([])))
+    table = fresh("t")
+    odd_people.write.parquet(table + "/v=0")
+    out = tables.truncate_reload(spark, table, odd_people.where(F.col("country").isin([])))
     assert out.count() == 0 and out.schema == odd_people.schema
+    assert rows(tables.read_current(spark, table)) == Counter()
+    assert rows(spark.read.parquet(table + "/v=0")) == rows(odd_people)
 
 
 def test_update_and_delete_treat_null_condition_as_false(spark, tricky):
