@@ -20,15 +20,21 @@ from pyspark.sql import types as T
 from fleetlens.session import shuffle_partitions
 
 
-def distinct_by(df: DataFrame, keys: Sequence[str], fence: bool = False) -> DataFrame:
+def distinct_by(df: DataFrame, keys: Sequence[str], fence: bool = False,
+                columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key, for inputs whose rows with equal keys are identical copies.
 
-    Later filters are pushed below a DISTINCT (valid, since copies are equal),
-    so cheap predicates shrink the shuffle. With ``fence`` the deduplication
-    keeps later filters above it instead: use it when those filters are costly
-    (parsing a document), so that each row is evaluated once, after the copies
-    are gone.
+    ``columns`` names the other columns the caller needs: the DISTINCT then runs
+    over the key and those columns only, so the scan reads nothing else (a
+    DISTINCT over all columns would keep every column, statement texts
+    included, alive down to the scan). Later filters are pushed below a
+    DISTINCT (valid, since copies are equal), so cheap predicates shrink the
+    shuffle. With ``fence`` the deduplication keeps later filters above it
+    instead: use it when those filters are costly (parsing a document), so that
+    each row is evaluated once, after the copies are gone.
     """
+    if columns is not None:
+        df = df.select(*dict.fromkeys([*keys, *columns]))
     keyed = df.repartition(shuffle_partitions(df.sparkSession), *keys)
     if fence or any(isinstance(f.dataType, T.MapType) for f in df.schema.fields):
         return keyed.dropDuplicates(list(keys))

@@ -28,8 +28,9 @@ PROGRESS_COMMANDS = ["RESTORE VERIFYON", "RESTORE DATABASE", "BACKUP DATABASE",
                      "BACKUP LOG", "RESTORE HEADERON", "DbccFilesCompact"]
 
 
-def clean_snapshots(snapshots: DataFrame) -> DataFrame:
-    return distinct_by(snapshots, SESSION_KEY)
+def clean_snapshots(snapshots: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per session per snapshot, with the given columns."""
+    return distinct_by(snapshots, SESSION_KEY, columns=columns)
 
 
 def _blocked():
@@ -44,7 +45,9 @@ def _dec2(x) -> F.Column:
 def operation_progress(snapshots: DataFrame,
                        commands: Sequence[str] = tuple(PROGRESS_COMMANDS)) -> DataFrame:
     """Progress of backup, restore and file-compact commands seen in snapshots."""
-    s = clean_snapshots(snapshots).where(F.col("command").isin(list(commands)))
+    s = clean_snapshots(snapshots, ["command", "percent_complete", "total_elapsed_ms",
+                                    "estimated_completion_ms"]) \
+        .where(F.col("command").isin(list(commands)))
 
     def ms(c):
         return F.col(c).cast("decimal(20,0)")
@@ -74,7 +77,8 @@ WHERE command IN ('RESTORE VERIFYON', 'RESTORE DATABASE', 'BACKUP DATABASE', 'RE
 
 def connection_summary(snapshots: DataFrame, min_count: int = 1) -> DataFrame:
     """User connections per snapshot by client address, host and program."""
-    s = clean_snapshots(snapshots).where(F.col("is_user_process") == 1)
+    s = clean_snapshots(snapshots, ["is_user_process", "client_net_address", "host_name",
+                                    "program_name"]).where(F.col("is_user_process") == 1)
     # After de-duplication a session appears once per snapshot, so counting rows
     # counts distinct sessions without a distinct aggregation.
     g = s.groupBy("server_name", "sample_ts", "client_net_address", "host_name", "program_name") \
@@ -115,7 +119,9 @@ WHERE rn = 1 AND starts_with(lower(program_name), 'ledger')
 
 def blocking_pairs(snapshots: DataFrame) -> DataFrame:
     """Each blocked session with its blocker in the same snapshot and both statements."""
-    s = clean_snapshots(snapshots)
+    s = clean_snapshots(snapshots, ["blocking_session_id", "database_name", "wait_type",
+                                    "wait_time_ms", "lock_mode", "wait_resource", "login_name",
+                                    "last_sql_text"])
     waiters = s.where(_blocked())
     blockers = s.select(*SNAPSHOT, F.col("session_id").alias("blocking_session_id"),
                         F.col("login_name").alias("blocker_login"),
@@ -142,7 +148,7 @@ WHERE w.blocking_session_id > 0 AND w.blocking_session_id <> w.session_id
 
 def blocking_walks(snapshots: DataFrame) -> DataFrame:
     """Where each blocked session's chain of blockers leads, per snapshot."""
-    edges = clean_snapshots(snapshots).where(_blocked()) \
+    edges = clean_snapshots(snapshots, ["blocking_session_id"]).where(_blocked()) \
         .select(*SNAPSHOT, "session_id", "blocking_session_id")
     return follow_pointers(edges, SNAPSHOT, "session_id", "blocking_session_id")
 
@@ -213,7 +219,8 @@ GROUP BY 1, 2, 3
 
 def wait_summary(snapshots: DataFrame) -> DataFrame:
     """Waiting tasks and wait time per server and wait type across all snapshots."""
-    s = clean_snapshots(snapshots).where(F.col("wait_type").isNotNull())
+    s = clean_snapshots(snapshots, ["wait_type", "wait_time_ms"]) \
+        .where(F.col("wait_type").isNotNull())
     return s.groupBy("server_name", "wait_type").agg(
         F.count(F.lit(1)).alias("waiting_tasks"),
         F.coalesce(F.sum("wait_time_ms"), F.lit(0)).cast("bigint").alias("total_wait_ms"),
@@ -232,7 +239,8 @@ WHERE wait_type IS NOT NULL GROUP BY ALL
 
 def blocking_daily_summary(snapshots: DataFrame) -> DataFrame:
     """Per server and day: snapshots, blocking, deepest chain, longest wait and cycles."""
-    s = clean_snapshots(snapshots).withColumn("day", F.to_date("sample_ts"))
+    s = clean_snapshots(snapshots, ["blocking_session_id", "wait_time_ms"]) \
+        .withColumn("day", F.to_date("sample_ts"))
     walks = blocking_walks(snapshots)
     heads = head_blockers_from_walks(walks).withColumn("day", F.to_date("sample_ts"))
     cycles = deadlock_cycles_from_walks(walks).withColumn("day", F.to_date("sample_ts"))
@@ -257,8 +265,9 @@ def session_top_n(snapshots: DataFrame, n: int) -> DataFrame:
     window-group limit before the shuffle, so a server with most of the rows
     sends only its top ``n`` rows per input partition.
     """
-    s = clean_snapshots(snapshots).where(F.col("command").isNotNull()
-                                         & F.col("total_elapsed_ms").isNotNull())
+    s = clean_snapshots(snapshots, ["command", "total_elapsed_ms", "login_name",
+                                    "last_sql_text"]) \
+        .where(F.col("command").isNotNull() & F.col("total_elapsed_ms").isNotNull())
     w = Window.partitionBy("server_name").orderBy(
         F.col("total_elapsed_ms").desc(), F.col("sample_ts").desc(), F.col("session_id").asc())
     ranked = s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)

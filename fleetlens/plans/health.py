@@ -19,7 +19,8 @@ KEY = ["server_name", "day"]
 
 def server_health_daily(trace: DataFrame, counters: DataFrame, snapshots: DataFrame,
                         history: DataFrame) -> DataFrame:
-    t = distinct_by(trace, ["server_name", "event_sequence"]).groupBy(
+    t = distinct_by(trace, ["server_name", "event_sequence"],
+                    columns=["start_time", "event_class", "severity"]).groupBy(
         "server_name", F.to_date("start_time").alias("day")).agg(
         F.count(F.when(F.col("event_class").isin(10, 12, 41), 1)).alias("statements"),
         F.count(F.when(F.col("event_class").isin(22, 33) & (F.col("severity") >= 17), 1))
@@ -29,10 +30,12 @@ def server_health_daily(trace: DataFrame, counters: DataFrame, snapshots: DataFr
         F.max(F.when(F.lower("counter_name") == "% processor time", F.col("value"))).alias("max_cpu_pct"),
         F.min(F.when(F.lower("counter_name") == "page life expectancy", F.col("value"))).alias("min_ple"))
     blocked = (F.col("blocking_session_id") > 0) & (F.col("blocking_session_id") != F.col("session_id"))
-    a = distinct_by(snapshots, ["server_name", "sample_ts", "session_id"]).groupBy(
+    a = distinct_by(snapshots, ["server_name", "sample_ts", "session_id"],
+                    columns=["blocking_session_id"]).groupBy(
         "server_name", F.to_date("sample_ts").alias("day")).agg(
         F.count(F.when(blocked, 1)).alias("blocked_rows"))
-    b = distinct_by(history, ["backup_set_id"]).groupBy(
+    b = distinct_by(history, ["backup_set_id"],
+                    columns=["server_name", "backup_finish_date"]).groupBy(
         "server_name", F.to_date("backup_finish_date").alias("day")).agg(
         F.count(F.lit(1)).alias("backups"))
     j = t.join(c, KEY, "full").join(a, KEY, "full").join(b, KEY, "full")

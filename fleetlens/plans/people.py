@@ -60,7 +60,7 @@ FROM people ORDER BY lname NULLS FIRST, fname NULLS FIRST, people_id LIMIT 25
 def new_people_from_log(people: DataFrame, change_log: DataFrame) -> DataFrame:
     """Committed inserts of keys the table lacks, the lowest lsn per key."""
     ins = distinct_by(change_log.where((F.col("op") == "I") & F.coalesce(F.col("committed"), F.lit(False))),
-                      ["lsn"])
+                      ["lsn"], columns=[KEY, "fname", "lname"])
     ins = ins.join(people.select(KEY), KEY, "left_anti")
     first = ins.groupBy(KEY).agg(F.min_by(F.struct("fname", "lname"), "lsn").alias("r"))
     return first.select(KEY, "r.fname", "r.lname")
@@ -275,7 +275,7 @@ def run_select_into(spark: SparkSession, folder: str) -> DataFrame:
 
 def identities_for_inserts(people: DataFrame, change_log: DataFrame, step: int = 1) -> DataFrame:
     ins = distinct_by(change_log.where((F.col("op") == "I") & F.coalesce(F.col("committed"), F.lit(False))),
-                      ["lsn"]).select("lsn", KEY)
+                      ["lsn"], columns=[KEY])
     seed = people.agg((F.max(KEY) + 1).alias("__seed"))
     return tables.assign_identity(ins, [F.col("lsn").asc()], seed, step).select("lsn", KEY, "new_id")
 

@@ -26,16 +26,18 @@ ERROR_CLASSES = [22, 33]              # error log, exception
 SCHEMA_CHANGE = {46: "CREATE", 47: "DROP", 164: "ALTER"}
 
 
-def clean_trace(trace: DataFrame) -> DataFrame:
-    """One row per traced event (redelivered copies removed)."""
-    return distinct_by(trace, TRACE_KEY)
+def clean_trace(trace: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per traced event (redelivered copies removed), with the given columns."""
+    return distinct_by(trace, TRACE_KEY, columns=columns)
 
 
 # --------------------------------------------------------------------------- file growth
 
 def file_growth_report(trace: DataFrame, databases: Sequence[str] | None = None) -> DataFrame:
     """Auto-grow and auto-shrink events of data and log files, newest first per database."""
-    ev = clean_trace(trace).where(F.col("event_class").isin(FILE_SIZE_CLASSES))
+    ev = clean_trace(trace, ["event_class", "database_name", "file_name", "duration_us",
+                             "start_time", "integer_data"]) \
+        .where(F.col("event_class").isin(FILE_SIZE_CLASSES))
     if databases is not None:
         ev = ev.where(F.col("database_name").isin(list(databases)))
     mb = F.expr("CAST(ROUND(CAST(integer_data AS DECIMAL(30,0)) * 8 / 1024, 2) AS DECIMAL(19,2))")
@@ -68,7 +70,8 @@ ORDER BY database_name, start_time DESC
 
 def dense_rank_band(trace: DataFrame) -> DataFrame:
     """Rank file-size events per server by recency; alternate bands share equal times."""
-    ev = clean_trace(trace).where(F.col("event_class").isin(FILE_SIZE_CLASSES)) \
+    ev = clean_trace(trace, ["event_class", "start_time"]) \
+        .where(F.col("event_class").isin(FILE_SIZE_CLASSES)) \
         .select("server_name", "event_sequence", "start_time")
     ranked = dense_rank_within(ev, ["server_name"], "start_time", descending=True,
                                name="time_rank")
@@ -90,7 +93,8 @@ WHERE event_class IN (92, 93, 94, 95)
 
 def long_running_queries(trace: DataFrame, pattern: str, min_us: int) -> DataFrame:
     """Statements matching a LIKE pattern (case ignored) that ran longer than ``min_us``."""
-    ev = clean_trace(trace).where(
+    ev = clean_trace(trace, ["start_time", "database_name", "login_name", "text_data",
+                             "duration_us"]).where(
         F.col("text_data").ilike(pattern) & (F.col("duration_us") > F.lit(min_us)))
     return ev.select("server_name", "event_sequence", "start_time", "database_name",
                      "login_name", "text_data", "duration_us",
@@ -107,7 +111,8 @@ WHERE text_data ILIKE '%select%' AND duration_us > 100000
 
 def audit_trail(trace: DataFrame, login: str, pattern: str, n: int) -> DataFrame:
     """The ``n`` most recent statements of one login whose text matches a pattern."""
-    ev = clean_trace(trace).where(
+    ev = clean_trace(trace, ["start_time", "login_name", "host_name", "application_name",
+                             "database_name", "text_data"]).where(
         (fold("login_name") == fold(F.lit(login))) & F.col("text_data").ilike(pattern))
     return (ev.select("server_name", "event_sequence", "start_time", "login_name",
                       "host_name", "application_name", "database_name", "text_data")
@@ -125,14 +130,15 @@ LIMIT 50
 """
 
 
-def _statements(trace: DataFrame) -> DataFrame:
-    return clean_trace(trace).where(
+def _statements(trace: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    return clean_trace(trace, ["event_class", "text_data", *columns]).where(
         F.col("event_class").isin(STATEMENT_CLASSES) & F.col("text_data").isNotNull())
 
 
 def expensive_queries(trace: DataFrame, n: int) -> DataFrame:
     """Statement texts ranked by total CPU, with rate, reads and mean duration."""
-    g = _statements(trace).groupBy("server_name", "text_data").agg(
+    g = _statements(trace, ["cpu_ms", "reads", "duration_us", "start_time"]) \
+        .groupBy("server_name", "text_data").agg(
         F.count(F.lit(1)).alias("executions"),
         F.coalesce(F.sum("cpu_ms"), F.lit(0)).cast("bigint").alias("total_cpu_ms"),
         F.coalesce(F.sum("reads"), F.lit(0)).cast("bigint").alias("total_reads"),
@@ -187,7 +193,8 @@ def fingerprint(c) -> "F.Column":
 
 def statement_fingerprints(trace: DataFrame) -> DataFrame:
     """Executions, distinct texts, CPU, reads and peak duration per statement fingerprint."""
-    st = _statements(trace).withColumn("fingerprint", fingerprint("text_data"))
+    st = _statements(trace, ["cpu_ms", "reads", "duration_us"]) \
+        .withColumn("fingerprint", fingerprint("text_data"))
     return st.groupBy("server_name", "fingerprint").agg(
         F.count(F.lit(1)).alias("executions"),
         F.count_distinct("text_data").alias("distinct_texts"),
@@ -224,8 +231,8 @@ FROM st GROUP BY server_name, fingerprint
 def error_log_search(trace: DataFrame, term1: str | None, term2: str | None,
                      since=None, until=None) -> DataFrame:
     """Error-log and exception messages containing every given term, ignoring case."""
-    ev = clean_trace(trace).where(F.col("event_class").isin(ERROR_CLASSES)
-                                  & F.col("text_data").isNotNull())
+    ev = clean_trace(trace, ["start_time", "event_class", "error", "severity", "text_data"]) \
+        .where(F.col("event_class").isin(ERROR_CLASSES) & F.col("text_data").isNotNull())
     for term in (term1, term2):
         if term is not None:
             ev = ev.where(F.lower("text_data").contains(F.lower(F.lit(term))))
@@ -249,7 +256,8 @@ ORDER BY start_time
 
 def login_failure_report(trace: DataFrame) -> DataFrame:
     """Failed logins per server, folded login name and day, with the client addresses seen."""
-    ev = clean_trace(trace).where(F.col("event_class") == 20)
+    ev = clean_trace(trace, ["event_class", "login_name", "start_time", "text_data"]) \
+        .where(F.col("event_class") == 20)
     addr = F.nullif(F.regexp_extract("text_data", r"\[CLIENT: ([^\]]*)\]", 1), F.lit(""))
     return (ev.select("server_name", fold("login_name").alias("login"),
                       F.to_date("start_time").alias("day"), "start_time",
@@ -273,7 +281,9 @@ GROUP BY 1, 2, 3
 
 def schema_change_audit(trace: DataFrame) -> DataFrame:
     """Object creations, drops and alterations, with who made them and from where."""
-    ev = clean_trace(trace).where(F.col("event_class").isin(list(SCHEMA_CHANGE)))
+    ev = clean_trace(trace, ["event_class", "start_time", "database_name", "object_name",
+                             "login_name", "host_name", "application_name"]) \
+        .where(F.col("event_class").isin(list(SCHEMA_CHANGE)))
     change = F.when(F.col("event_class") == 46, "CREATE") \
               .when(F.col("event_class") == 47, "DROP").otherwise("ALTER")
     return (ev.select("server_name", "event_sequence", "start_time", "database_name",
@@ -296,8 +306,8 @@ ORDER BY start_time
 
 def approx_duration_percentiles(trace: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """p50/p95/p99 statement durations per server and application (rank error 1/accuracy)."""
-    st = clean_trace(trace).where(F.col("event_class").isin(STATEMENT_CLASSES)
-                                  & F.col("duration_us").isNotNull())
+    st = clean_trace(trace, ["event_class", "application_name", "duration_us"]) \
+        .where(F.col("event_class").isin(STATEMENT_CLASSES) & F.col("duration_us").isNotNull())
     q = F.percentile_approx("duration_us", [0.5, 0.95, 0.99], accuracy)
     g = st.groupBy("server_name", "application_name").agg(
         F.count(F.lit(1)).alias("statements"), q.alias("q"))
@@ -329,7 +339,8 @@ def approx_distinct_logins(trace: DataFrame, lg_k: int = 14) -> DataFrame:
     HyperLogLog sketches (2^lg_k buckets, about 0.8% standard error at the
     default) merge on the map side; an all-null group estimates exactly 0.
     """
-    ev = clean_trace(trace).withColumn("day", F.to_date("start_time"))
+    ev = clean_trace(trace, ["start_time", "login_name", "host_name"]) \
+        .withColumn("day", F.to_date("start_time"))
 
     def estimate(c):
         return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.lower(c), lg_k)), F.lit(0))

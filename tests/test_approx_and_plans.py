@@ -125,3 +125,17 @@ def test_event_ids_unique(spark, odd_dir, scratch):
     src = os.path.join(odd_dir, "xevent_records.parquet")
     out = ingest.xevent_ingest(spark, src, os.path.join(scratch, "x"), os.path.join(scratch, "xq"))
     assert out.select("event_id").distinct().count() == out.count()
+
+
+def _scans(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "FileScan" in line]
+
+
+def test_reports_read_only_their_columns(spark, sf_dir):
+    for df in (traces.run_schema_change_audit(spark, sf_dir), traces.run_dense_rank_band(spark, sf_dir),
+               traces.run_approx_distinct_logins(spark, sf_dir)):
+        for scan in _scans(df):
+            assert "text_data" not in scan and "cpu_ms" not in scan
+    for scan in _scans(activity.run_wait_summary(spark, sf_dir)):
+        assert "last_sql_text" not in scan
