@@ -258,6 +258,28 @@ def blocking_daily_summary(snapshots: DataFrame) -> DataFrame:
                       F.coalesce("cycle_sessions", F.lit(0)).cast("bigint").alias("cycle_sessions"))
 
 
+BLOCKING_DAILY_SUMMARY_SQL = _WALK_SQL + """
+, heads AS (
+  SELECT w.server_name, w.sample_ts, w.depth FROM walk w
+  WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.server_name = w.server_name
+                    AND b.sample_ts = w.sample_ts AND b.session_id = w.cur)),
+cyc AS (SELECT DISTINCT server_name, sample_ts, session_id FROM walk WHERE cur = session_id),
+base AS (
+  SELECT server_name, CAST(sample_ts AS DATE) AS day, count(DISTINCT sample_ts) AS snapshots,
+         count(DISTINCT CASE WHEN blocking_session_id > 0 AND blocking_session_id <> session_id
+                             THEN sample_ts END) AS blocked_snapshots,
+         count(*) FILTER (WHERE blocking_session_id > 0 AND blocking_session_id <> session_id) AS blocked_sessions,
+         max(wait_time_ms) FILTER (WHERE blocking_session_id > 0 AND blocking_session_id <> session_id) AS max_wait_ms
+  FROM s GROUP BY ALL),
+d AS (SELECT server_name, CAST(sample_ts AS DATE) AS day, max(depth) AS max_depth FROM heads GROUP BY ALL),
+c AS (SELECT server_name, CAST(sample_ts AS DATE) AS day, count(*) AS cycle_sessions FROM cyc GROUP BY ALL)
+SELECT base.server_name, base.day, snapshots, blocked_snapshots, blocked_sessions,
+       CAST(d.max_depth AS INTEGER) AS max_depth, max_wait_ms,
+       CAST(coalesce(c.cycle_sessions, 0) AS BIGINT) AS cycle_sessions
+FROM base LEFT JOIN d USING (server_name, day) LEFT JOIN c USING (server_name, day)
+"""
+
+
 def session_top_n(snapshots: DataFrame, n: int) -> DataFrame:
     """The ``n`` longest-running active requests per server.
 
