@@ -57,3 +57,15 @@ def classic_datetime(c) -> Column:
 def iso_seconds(c) -> Column:
     """Format a timestamp as ``yyyy-MM-dd HH:mm:ss``."""
     return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
+
+
+def wall_clock(value) -> Column:
+    """A zone-less timestamp literal from a datetime, date or text, untouched by any time zone.
+
+    ``lit(datetime)`` goes through the Python process's zone and the session's
+    zone; building the literal from its text keeps the wall-clock value as given.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

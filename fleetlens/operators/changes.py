@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import wall_clock
 from fleetlens.operators.relational import distinct_by
 
 VALID_OPS = ["I", "U", "D"]
@@ -22,7 +23,7 @@ def counted_changes(changes: DataFrame, stop_at=None) -> DataFrame:
     """Committed, well-formed changes (up to ``stop_at``), one row per lsn."""
     c = changes.where(F.coalesce(F.col("committed"), F.lit(False)) & F.col("op").isin(VALID_OPS))
     if stop_at is not None:
-        c = c.where(F.col("commit_ts") <= F.lit(stop_at).cast("timestamp_ntz"))
+        c = c.where(F.col("commit_ts") <= wall_clock(stop_at))
     return distinct_by(c, ["lsn"])
 
 

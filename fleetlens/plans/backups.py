@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import quote_name
+from fleetlens.functions.text import quote_name, wall_clock
 from fleetlens.operators.graph import walk_from
 from fleetlens.sources.tables import read_table, table_path
 
@@ -56,9 +56,9 @@ def backup_history_report(history: DataFrame, since=None, until=None) -> DataFra
     """Backups finished in a period with duration, sizes, compression ratio and device."""
     h = history
     if since is not None:
-        h = h.where(F.col("backup_finish_date") >= F.lit(since))
+        h = h.where(F.col("backup_finish_date") >= wall_clock(since))
     if until is not None:
-        h = h.where(F.col("backup_finish_date") <= F.lit(until))
+        h = h.where(F.col("backup_finish_date") <= wall_clock(until))
     mib = F.lit(1048576.0)
     return (h.select(
                 "backup_set_id", "server_name", "database_name", "type", "is_copy_only",
@@ -90,7 +90,7 @@ ORDER BY server_name, database_name, backup_finish_date
 
 def restore_chain(history: DataFrame, stop_at) -> DataFrame:
     """Backups that restore each database to ``stop_at``: full, differential, then logs."""
-    stop = F.lit(stop_at).cast("timestamp_ntz")
+    stop = wall_clock(stop_at)
     h = history.select(*HISTORY_COLUMNS)
 
     def pick(df, keys):
@@ -214,7 +214,7 @@ WHERE d.database_id > 4
 def backup_compliance(databases: DataFrame, history: DataFrame, as_of,
                       full_max_hours: int = 168, log_max_hours: int = 4) -> DataFrame:
     """Online user databases whose last full or log backup is older than allowed."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = wall_clock(as_of)
     h = history.where(F.col("backup_finish_date") <= t)
     last = h.groupBy("database_guid").agg(
         F.max(F.when(F.col("type") == "D", F.col("backup_finish_date"))).alias("last_full"),
@@ -254,7 +254,7 @@ def log_shipping_status(databases: DataFrame, as_of) -> DataFrame:
     d = databases.where(F.col("log_shipping_role").isNotNull())
     prim = F.upper("log_shipping_role") == "PRIMARY"
     sec = F.upper("log_shipping_role") == "SECONDARY"
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = wall_clock(as_of)
 
     def only(cond, c):
         return F.when(cond, c)
@@ -352,7 +352,7 @@ def history_cleanup(history: DataFrame, cutoff=None, database_name: str | None =
     """Backup history without rows older than ``cutoff`` or belonging to one database."""
     drop = F.lit(False)
     if cutoff is not None:
-        drop = drop | F.coalesce(F.col("backup_finish_date") < F.lit(cutoff).cast("timestamp_ntz"),
+        drop = drop | F.coalesce(F.col("backup_finish_date") < wall_clock(cutoff),
                                  F.lit(False))
     if database_name is not None:
         drop = drop | F.coalesce(F.col("database_name") == F.lit(database_name), F.lit(False))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import wall_clock
 from fleetlens.operators.relational import distinct_by
 from fleetlens.sources.tables import read_table
 
@@ -130,7 +131,7 @@ def counter_thresholds(samples: DataFrame, run_length: int = 3,
 def counter_baseline(samples: DataFrame, baseline_start, baseline_end) -> DataFrame:
     """Each series' baseline mean and peak, and how later samples compare with them."""
     s = clean_counters(samples).where(F.col("value").isNotNull())
-    start, end = F.lit(baseline_start).cast("timestamp_ntz"), F.lit(baseline_end).cast("timestamp_ntz")
+    start, end = wall_clock(baseline_start), wall_clock(baseline_end)
     inb = (F.col("sample_ts") >= start) & (F.col("sample_ts") < end)
     later = F.col("sample_ts") >= end
     g = s.groupBy(*SERIES).agg(

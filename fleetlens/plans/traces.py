@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import classic_datetime, fold
+from fleetlens.functions.text import classic_datetime, fold, wall_clock
 from fleetlens.operators.numbering import dense_rank_within
 from fleetlens.operators.relational import distinct_by
 from fleetlens.sources.tables import read_table
@@ -237,9 +237,9 @@ def error_log_search(trace: DataFrame, term1: str | None, term2: str | None,
         if term is not None:
             ev = ev.where(F.lower("text_data").contains(F.lower(F.lit(term))))
     if since is not None:
-        ev = ev.where(F.col("start_time") >= F.lit(since))
+        ev = ev.where(F.col("start_time") >= wall_clock(since))
     if until is not None:
-        ev = ev.where(F.col("start_time") <= F.lit(until))
+        ev = ev.where(F.col("start_time") <= wall_clock(until))
     return (ev.select("server_name", "event_sequence", "start_time", "event_class",
                       "error", "severity", "text_data")
               .orderBy("start_time"))
