@@ -53,3 +53,34 @@ def select_typed(df: DataFrame, spec: Sequence[tuple[str, str | Column, str]]) -
         c = F.col(expr) if isinstance(expr, str) else expr
         cols.append(c.cast(dtype).alias(name))
     return df.select(*cols)
+
+
+MAX_PIVOT_COLUMNS = 10_000
+
+
+def pivot_names(df: DataFrame, name: str) -> list[str]:
+    """Distinct non-null values of ``name``, folded to lower case and sorted.
+
+    The result is one short row per distinct name and is checked against
+    ``MAX_PIVOT_COLUMNS`` before it is used as a schema.
+    """
+    rows = (df.select(F.lower(F.col(name)).alias("n")).where(F.col("n").isNotNull())
+              .distinct().limit(MAX_PIVOT_COLUMNS + 1).collect())
+    if len(rows) > MAX_PIVOT_COLUMNS:
+        raise ValueError(f"more than {MAX_PIVOT_COLUMNS} distinct names in {name}")
+    return sorted(r["n"] for r in rows)
+
+
+def dynamic_pivot(df: DataFrame, keys: Sequence[str], name: str, value: str,
+                  names: Sequence[str] | None = None) -> DataFrame:
+    """One row per key, one column per name (case folded), holding the greatest value.
+
+    Without ``names`` they are discovered from the data. The pivot is a grouped
+    aggregate, combined on the map side before the shuffle on the keys.
+    """
+    folded = df.withColumn("__name", F.lower(F.col(name)))
+    names = list(dict.fromkeys(n.lower() for n in (names if names is not None
+                                                   else pivot_names(df, name))))
+    quoted = [F.col("`" + n.replace("`", "``") + "`") for n in names]
+    return (folded.groupBy(*keys).pivot("__name", names).agg(F.max(value))
+                  .select(*keys, *quoted))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import wall_clock
-from fleetlens.operators.relational import distinct_by
+from fleetlens.operators.relational import distinct_by, dynamic_pivot
 from fleetlens.sources.tables import read_table
 
 SERIES = ["server_name", "object_name", "counter_name", "instance_name"]
@@ -194,6 +194,18 @@ def approx_counter_percentiles(samples: DataFrame, accuracy: int = 10_000) -> Da
                     F.col("q")[2].alias("p99"), "samples")
 
 
+def counter_pivot(samples: DataFrame, names=None) -> DataFrame:
+    """One row per server and sample time, one column per counter (``object\\counter``).
+
+    Counters are named by object kind and counter, folded to lower case, so the
+    default and named instances of a server share columns; a cell holds the
+    largest value of the instances sampled at that time.
+    """
+    s = clean_counters(samples).withColumn(
+        "counter", F.concat_ws("\\", _object_kind(), F.col("counter_name")))
+    return dynamic_pivot(s, ["server_name", "sample_ts"], "counter", "value", names)
+
+
 # --------------------------------------------------------------------------- jobs over a folder
 
 def _pc(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,3 +264,7 @@ e AS (SELECT server_name, rule, min(sample_ts) AS start_ts, max(sample_ts) AS en
 SELECT *, rule = 'cpu' AND peak_value >= 90 AS bottleneck FROM e
 WHERE rule NOT IN ('cpu', 'queue') OR samples >= 3
 """
+
+
+def run_counter_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return counter_pivot(_pc(spark, folder))

@@ -260,3 +260,18 @@ def test_approx_stats_within_bound(spark, sf_dir):
     for r in profile.approx_column_stats(t, "trace_events").collect():
         e = exact[r.column_name]
         assert abs(r.approx_distinct - e) <= 0.05 * e, (r.column_name, r.approx_distinct, e)
+
+
+def test_counter_pivot_matches_long_form(spark, odd_dir):
+    from fleetlens.plans import counters
+    samples = spark.read.parquet(os.path.join(odd_dir, "perf_counter_samples.parquet"))
+    wide = counters.counter_pivot(samples)
+    cols = [c for c in wide.columns if c not in ("server_name", "sample_ts")]
+    long = wide.select("server_name", "sample_ts", F.explode(F.map_from_arrays(
+        F.array(*[F.lit(c) for c in cols]), F.array(*[F.col(f"`{c}`") for c in cols]))).alias("k", "v")) \
+        .where(F.col("v").isNotNull())
+    s = counters.clean_counters(samples).where(F.col("value").isNotNull()).select(
+        "server_name", "sample_ts",
+        F.lower(F.concat_ws("\\", F.regexp_extract("object_name", r"([^:]*)$", 1), "counter_name")).alias("k"),
+        "value").groupBy("server_name", "sample_ts", "k").agg(F.max("value").alias("v"))
+    assert rows(long) == rows(s.select("server_name", "sample_ts", "k", "v"))
