@@ -106,7 +106,10 @@ def key_advisor(df: DataFrame, workload: DataFrame, min_rows: int = 1000,
     Candidates are ranked by equality uses, then range uses, then selectivity
     (most distinct values first).
     """
-    stats = column_stats(df)
+    # Only the columns the workload names are profiled (the workload is a short list).
+    used = [r["column_name"] for r in workload.select("column_name").distinct().collect()
+            if r["column_name"] in df.columns]
+    stats = column_stats(df, used)
     uses = workload.groupBy("column_name").agg(
         F.count(F.when(F.col("use") == "equality", 1)).alias("equality_uses"),
         F.count(F.when(F.col("use") == "range", 1)).alias("range_uses"),
