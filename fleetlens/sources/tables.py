@@ -1,7 +1,7 @@
 """Reading the telemetry and table data of a fleet from a folder of Parquet tables.
 
 Each table lives at ``<folder>/<name>.parquet`` (a file or a directory of part
-files). The declared schemas below are the contract of the collectors; the
+files). The declared schemas below are what the collectors agree to deliver; the
 ingest jobs read raw drops with them so that a malformed file fails loudly
 instead of silently widening a column.
 """
