@@ -58,6 +58,7 @@ def test_unquoted_export_refuses_terminators(spark, tricky):
 
 def test_rejects_and_limit(spark):
     path = fresh("lines")
+    # Lines made up for the test: one good, one with a damaged id, one too short.
     with open(path, "w") as f:
         f.write("1\ta\tb\tc\td\te\tf\tg\th\nx2\ta\tb\tc\td\te\tf\tg\th\n3\tshort\n")
     schema = spark.createDataFrame([], PEOPLE_DDL).schema
