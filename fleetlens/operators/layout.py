@@ -76,7 +76,7 @@ def layout_rebuild(spark: SparkSession, path: str, key: str, out: str,
     ``rebuild`` rewrites every file. ``reorganize`` rewrites only files whose
     key range overlaps another file's, group by group of overlapping files
     (each group into its own folder, so a rewritten group never spans a file
-    that was kept), and copies the other files unchanged.
+    that was kept); every other file keeps its rows, in a file of its own.
     """
     src = read_version(spark, path)
     if mode == "rebuild":
@@ -90,28 +90,19 @@ def layout_rebuild(spark: SparkSession, path: str, key: str, out: str,
     groups = r.withColumn("group", F.sum(F.when(F.col("overlaps"), 0).otherwise(1)).over(w)) \
               .withColumn("group_files", F.count(F.lit(1)).over(Window.partitionBy("group")))
     moved = groups.where(F.col("group_files") > 1).select("file", "group")
-    rows = src.withColumn("file", F.col(FILE)).join(F.broadcast(moved), "file").drop("file")
+    rows = src.withColumn("file", F.col(FILE)).join(moved, "file").drop("file")
     order = [F.col("group"), F.col(key).asc_nulls_first()]
     (rows.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
          .write.mode("errorifexists").partitionBy("group").parquet(f"{out}/rewritten"))
-    kept = [r["file"] for r in groups.where(F.col("group_files") == 1).select("file").collect()]
-    _copy_files(spark, kept, f"{out}/kept")
+    # Files that overlap nothing keep their rows and their key range: each is
+    # written by one task into a folder of its own (no bytes pass the driver).
+    kept = groups.where(F.col("group_files") == 1).select("file", "group")
+    (src.withColumn("file", F.col(FILE)).join(kept, "file").drop("file")
+        .repartition("group").write.mode("errorifexists").partitionBy("group")
+        .parquet(f"{out}/kept"))
     return read_version(spark, out, src.schema)
 
 
-def _copy_files(spark: SparkSession, files: list[str], folder: str) -> None:
-    """Copy data files unchanged with the cluster's file system client."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    dst_dir = jvm.org.apache.hadoop.fs.Path(folder)
-    dst_fs = dst_dir.getFileSystem(conf)
-    dst_fs.mkdirs(dst_dir)
-    for i, f in enumerate(files):
-        src = jvm.org.apache.hadoop.fs.Path(f)
-        dst = jvm.org.apache.hadoop.fs.Path(folder, f"kept-{i:06d}-{src.getName()}")
-        jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dst_fs, dst, False, conf)
-
-
 def covering_copy(df: DataFrame, key_source: str, key_name: str, row_key: str,
                   include: Sequence[str], path: str) -> DataFrame:
     """Write a narrow copy (folded key, row key, source column, includes) sorted on the key."""
