@@ -276,3 +276,12 @@ def test_counter_pivot_matches_long_form(spark, odd_dir):
         F.lower(F.concat_ws("\\", F.regexp_extract("object_name", r"([^:]*)$", 1), "counter_name")).alias("k"),
         "value").groupBy("server_name", "sample_ts", "k").agg(F.max("value").alias("v"))
     assert rows(long) == rows(s.select("server_name", "sample_ts", "k", "v"))
+
+
+def test_key_advisor_prefers_selective_equality_columns(spark, odd_people):
+    wl = profile.workload_frame(spark, {"lname": ["equality", "equality"], "country": ["equality"],
+                                        "phone": ["select"]})
+    got = {r.column_name: (r.role, r.key_rank) for r in profile.key_advisor(odd_people, wl).collect()}
+    assert got["lname"] == ("key", 1)
+    assert got["country"][0].startswith("rejected")
+    assert got["phone"][0] == "include"
