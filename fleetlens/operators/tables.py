@@ -96,9 +96,10 @@ def append_new(batch: DataFrame, target: str, keys: Sequence[str],
 
     Existing keys are read only from the table partitions the rows belong to
     (the anti-join includes the partition columns, so Spark prunes the rest).
-    With partition columns, rows are range-partitioned on (partition columns,
-    keys): each task writes a contiguous key range into one or two table
-    partitions, and a partition holding most of the rows is split across tasks.
+    With partition columns, rows are rebalanced on them: each table partition
+    is written by one task, except that adaptive execution splits a partition
+    holding a large share of the rows across several tasks and merges small
+    ones - balanced files without a separate sampling pass over the input.
     """
     spark = batch.sparkSession
     if path_exists(spark, target):
@@ -106,7 +107,7 @@ def append_new(batch: DataFrame, target: str, keys: Sequence[str],
         batch = batch.join(have, [*partition_by, *keys], "left_anti")
     w = batch
     if partition_by:
-        w = batch.repartitionByRange(*partition_by, *keys)
+        w = batch.hint("rebalance", *partition_by)
     writer = w.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
