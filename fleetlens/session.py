@@ -53,7 +53,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage "
             "before running jobs that checkpoint or write scratch tables")
     root = tempfile.mkdtemp(prefix="fleetlens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
