@@ -350,6 +350,38 @@ UNION ALL SELECT database_guid, server_name, name, 'failover', p || 'FAILOVER' F
 """
 
 
+def backup_size_trend(history: DataFrame) -> DataFrame:
+    """Full backups of each database over time: size, duration and growth since the previous one.
+
+    Copy-only backups are left out, as they are not part of the regular series.
+    """
+    full = history.where((F.col("type") == "D") & (F.col("is_copy_only") == 0))
+    w = Window.partitionBy("database_guid").orderBy("backup_finish_date", "backup_set_id")
+    mb = F.col("backup_size") / 1048576.0
+    prev = F.lag(mb).over(w)
+    return full.select(
+        "database_guid", "server_name", "database_name", "backup_set_id", "backup_finish_date",
+        mb.alias("size_mb"),
+        (F.timestamp_diff("MICROSECOND", F.col("backup_start_date"), F.col("backup_finish_date"))
+         / 1e6).alias("duration_s"),
+        prev.alias("previous_size_mb"),
+        F.when(prev.isNull() | (prev == 0), None).otherwise(100.0 * (mb - prev) / prev)
+         .alias("growth_pct"))
+
+
+BACKUP_SIZE_TREND_SQL = """
+SELECT database_guid, server_name, database_name, backup_set_id, backup_finish_date,
+       backup_size / 1048576.0 AS size_mb,
+       (epoch_us(backup_finish_date) - epoch_us(backup_start_date)) / 1e6 AS duration_s,
+       lag(backup_size / 1048576.0) OVER w AS previous_size_mb,
+       CASE WHEN coalesce(lag(backup_size) OVER w, 0) = 0 THEN NULL
+            ELSE 100.0 * (backup_size / 1048576.0 - lag(backup_size / 1048576.0) OVER w)
+                 / (lag(backup_size / 1048576.0) OVER w) END AS growth_pct
+FROM backup_history WHERE type = 'D' AND is_copy_only = 0
+WINDOW w AS (PARTITION BY database_guid ORDER BY backup_finish_date, backup_set_id)
+"""
+
+
 def history_cleanup(history: DataFrame, cutoff=None, database_name: str | None = None) -> DataFrame:
     """Backup history without rows older than ``cutoff`` or belonging to one database."""
     drop = F.lit(False)
@@ -428,3 +460,7 @@ def run_history_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     return write_cleaned_history(spark, table_path(folder, "backup_history"),
                                  scratch_path(spark, "backup_history"),
                                  dt.datetime(2026, 2, 10), "Portal")
+
+
+def run_backup_size_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return backup_size_trend(_t(spark, folder, "backup_history"))

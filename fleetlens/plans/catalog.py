@@ -306,6 +306,40 @@ WHERE prev_ts IS NOT NULL AND dr >= 0 AND dbr >= 0 AND dsr >= 0 AND dw >= 0 AND
 """
 
 
+def index_growth(indexes: DataFrame) -> DataFrame:
+    """Change in rows and pages of every index between consecutive samples.
+
+    A window per index (its few sample days) pairs each sample with the one
+    before; the first sample of an index has no row.
+    """
+    key = ["server_name", "database_id", "object_id", "index_id"]
+    w = Window.partitionBy(*key).orderBy("sample_ts")
+    x = indexes.select(*key, "sample_ts", "database_name", "object_name", "index_name",
+                       "row_count", "page_count",
+                       F.lag("sample_ts").over(w).alias("prev_ts"),
+                       F.lag("row_count").over(w).alias("prev_rows"),
+                       F.lag("page_count").over(w).alias("prev_pages"))
+    days = F.timestamp_diff("MICROSECOND", F.col("prev_ts"), F.col("sample_ts")) / 86_400_000_000
+    return x.where(F.col("prev_ts").isNotNull()).select(
+        *key, "sample_ts", "database_name", "object_name", "index_name", days.alias("days"),
+        (F.col("row_count") - F.col("prev_rows")).alias("rows_change"),
+        (F.col("page_count") - F.col("prev_pages")).alias("pages_change"),
+        F.try_divide((F.col("page_count") - F.col("prev_pages")) * 8 / 1024.0, days).alias("mb_per_day"))
+
+
+INDEX_GROWTH_SQL = """
+SELECT server_name, database_id, object_id, index_id, sample_ts, database_name, object_name, index_name,
+       days, row_count - prev_rows AS rows_change, page_count - prev_pages AS pages_change,
+       CASE WHEN days = 0 THEN NULL ELSE (page_count - prev_pages) * 8 / 1024.0 / days END AS mb_per_day
+FROM (SELECT *, lag(sample_ts) OVER w AS prev_ts, lag(row_count) OVER w AS prev_rows,
+             lag(page_count) OVER w AS prev_pages,
+             (epoch_us(sample_ts) - epoch_us(lag(sample_ts) OVER w)) / 86400000000.0 AS days
+      FROM index_usage_samples
+      WINDOW w AS (PARTITION BY server_name, database_id, object_id, index_id ORDER BY sample_ts))
+WHERE prev_ts IS NOT NULL
+"""
+
+
 # --------------------------------------------------------------------------- jobs over a folder
 
 def _idx(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,3 +389,7 @@ def run_space_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_file_io_rates(spark: SparkSession, folder: str) -> DataFrame:
     return file_io_rates(read_table(spark, folder, "file_io_samples"))
+
+
+def run_index_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return index_growth(_idx(spark, folder))
