@@ -280,6 +280,47 @@ FROM base LEFT JOIN d USING (server_name, day) LEFT JOIN c USING (server_name, d
 """
 
 
+def blocking_chain_history(snapshots: DataFrame) -> DataFrame:
+    """Head blockers that recur across snapshots, by server, login and program.
+
+    Every blocked session is charged to the head of its chain (cycles have no
+    head and are left out); the head's login, program and statement come from
+    its own row in the same snapshot (null when the head is absent from it).
+    """
+    s = clean_snapshots(snapshots, ["blocking_session_id", "wait_time_ms", "login_name",
+                                    "program_name", "last_sql_text"])
+    heads = head_blockers_from_walks(blocking_walks(snapshots)).where(~F.col("leads_to_cycle"))
+    waits = s.select(*SNAPSHOT, "session_id", "wait_time_ms")
+    head_rows = s.select(*SNAPSHOT, F.col("session_id").alias("head_session_id"),
+                         F.col("login_name").alias("head_login"),
+                         F.col("program_name").alias("head_program"),
+                         F.col("last_sql_text").alias("head_text"))
+    j = heads.join(waits, [*SNAPSHOT, "session_id"]) \
+             .join(head_rows, [*SNAPSHOT, "head_session_id"], "left")
+    return j.groupBy("server_name", "head_login", "head_program").agg(
+        F.count_distinct("sample_ts").alias("snapshots"),
+        F.count(F.lit(1)).alias("blocked_sessions"),
+        F.coalesce(F.sum("wait_time_ms"), F.lit(0)).cast("bigint").alias("total_wait_ms"),
+        F.min("sample_ts").alias("first_seen"), F.max("sample_ts").alias("last_seen"),
+        F.min("head_text").alias("sample_text"))
+
+
+BLOCKING_CHAIN_HISTORY_SQL = _WALK_SQL + """
+, heads AS (
+  SELECT w.server_name, w.sample_ts, w.session_id, w.cur AS head FROM walk w
+  WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.server_name = w.server_name
+                    AND b.sample_ts = w.sample_ts AND b.session_id = w.cur))
+SELECT h.server_name, hr.login_name AS head_login, hr.program_name AS head_program,
+       count(DISTINCT h.sample_ts) AS snapshots, count(*) AS blocked_sessions,
+       CAST(coalesce(sum(ws.wait_time_ms), 0) AS BIGINT) AS total_wait_ms,
+       min(h.sample_ts) AS first_seen, max(h.sample_ts) AS last_seen, min(hr.last_sql_text) AS sample_text
+FROM heads h
+JOIN s ws ON ws.server_name = h.server_name AND ws.sample_ts = h.sample_ts AND ws.session_id = h.session_id
+LEFT JOIN s hr ON hr.server_name = h.server_name AND hr.sample_ts = h.sample_ts AND hr.session_id = h.head
+GROUP BY h.server_name, hr.login_name, hr.program_name
+"""
+
+
 def session_top_n(snapshots: DataFrame, n: int) -> DataFrame:
     """The ``n`` longest-running active requests per server.
 
@@ -348,3 +389,7 @@ def run_blocking_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_session_top_n(spark: SparkSession, folder: str) -> DataFrame:
     return session_top_n(_snap(spark, folder), 10)
+
+
+def run_blocking_chain_history(spark: SparkSession, folder: str) -> DataFrame:
+    return blocking_chain_history(_snap(spark, folder))
