@@ -55,7 +55,9 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, words))
 
 
-load_encoder = lru_cache(maxsize=2)(WordEncoder)
+@lru_cache(maxsize=2)
+def load_encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:

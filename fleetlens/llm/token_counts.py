@@ -39,7 +39,9 @@ class PieceCounter:
         return sum(map(self.words.__getitem__, text.split(" ")))
 
 
-load_counter = lru_cache(maxsize=2)(PieceCounter)
+@lru_cache(maxsize=2)
+def load_counter(model: str) -> PieceCounter:
+    return PieceCounter(model)
 
 
 def count_tokens(docs: DataFrame, model: str, cache: str) -> DataFrame:
