@@ -38,9 +38,7 @@ class WordEncoder:
 
     def learn(self, texts: list[list[str]]) -> None:
         """Encode the words not seen so far."""
-        new = [w for w in set().union(*texts) if w not in self.words and _MARK not in w]
-        if len(new) + len(self.words) > self.words.limit:
-            self.words.clear()
+        new = [w for w in self.words.missing(set().union(*texts)) if _MARK not in w]
         for i in range(0, len(new), 2000):
             part = new[i:i + 2000]
             ids = np.array(self.ids(f" {_MARK} ".join(part)), "<u4")

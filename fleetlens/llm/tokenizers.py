@@ -26,7 +26,14 @@ class Memo(dict):
 
     def learn(self, keys: Iterable, function: Callable[[list], Sequence]) -> None:
         """Add the keys that are missing, with one call of a function from keys to values."""
-        new = [k for k in set(keys) if k not in self]
+        new = self.missing(keys)
+        self.update(zip(new, function(new)))
+
+    def missing(self, keys: Iterable) -> list:
+        """The keys without a value. All of them, if there is no room for more and it starts afresh."""
+        keys = set(keys)
+        new = [k for k in keys if k not in self]
         if len(new) + len(self) > self.limit:
             self.clear()
-        self.update(zip(new, function(new)))
+            new = list(keys)
+        return new

@@ -28,6 +28,7 @@ from fleetlens.llm.words import slices
 from fleetlens.sources.tables import read_table
 
 DECAY = 0.6
+_AT_ONCE = 4096
 WIDTH = 12  # letters compared at once; longer words are read through overlapping windows
 #: Single characters with spaces between them, as in a word spelled out.
 _SPELLED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
@@ -77,24 +78,42 @@ class WordScorer:
 
     def values(self, words: Sequence[str]) -> np.ndarray:
         """How much each word, given as letters, resembles an insult; over 0 if it counts as one."""
-        parts = [(i, part) for i, word in enumerate(words) for part in windows(word)]
         out = np.full(len(words), -np.inf)
-        by_length: dict[int, list[tuple[int, str]]] = {}
-        for i, part in parts:
-            by_length.setdefault(len(part), []).append((i, part))
-        for length, group in by_length.items():
-            owner = np.array([i for i, _ in group])
-            value = np.zeros(len(group))
-            if length >= 3:
-                text = np.frombuffer("".join(p for _, p in group).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
-                seen, at = np.unique(text, return_inverse=True)
-                codes = np.array([self.alphabet.get(chr(c), 0) for c in seen])[at].reshape(text.shape)
-                for i, j, k in combinations(range(length), 3):
-                    value += DECAY ** (k - i + 1) * self.table[codes[:, i], codes[:, j], codes[:, k]]
-                value /= np.sqrt(self_similarity(text))
-            np.maximum.at(out, owner, value)
+        by_length: dict[int, tuple[list[int], list[str]]] = {}
+        for i, word in enumerate(words):
+            for part in windows(word):
+                owners, parts = by_length.setdefault(len(part), ([], []))
+                owners.append(i)
+                parts.append(part)
+        for length, (owners, parts) in by_length.items():
+            for begin in range(0, len(parts), _AT_ONCE):
+                own = np.array(owners[begin:begin + _AT_ONCE])
+                np.maximum.at(out, own, self._similarity(parts[begin:begin + _AT_ONCE], length))
         return out - self.bias
 
+    def _similarity(self, parts: list[str], length: int) -> np.ndarray:
+        """Weighted subsequences of words of one length, relative to all they have."""
+        value = np.zeros(len(parts))
+        if length < 3:
+            return value
+        text = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
+        seen, at = np.unique(text, return_inverse=True)
+        codes = np.ascontiguousarray(np.array([self.alphabet.get(chr(c), 0) for c in seen])[at].reshape(text.shape).T)
+        table, size = self.table.ravel(), len(self.table)
+        least = 0.0
+        for i, j in combinations(range(length - 1), 2):
+            pair = (codes[i] * size + codes[j]) * size
+            for k in range(j + 1, length):
+                weight = DECAY ** (k - i + 1)
+                value += weight * table.take(pair + codes[k])
+                least += weight * weight
+        # Repeated letters only make a word's own similarity larger than that of a word without
+        # any. So the exact one matters only where the value may come near the threshold.
+        value /= least ** 0.5
+        near = np.flatnonzero(value > self.bias - 1 / self.scale)
+        value[near] *= np.sqrt(least / self_similarity(text[near]))
+        return value
+
     def pack(self, words: Sequence[str]) -> list[bytes]:
         return [v.tobytes() for v in self.values([letters(w) for w in words]).astype(np.float32)]
 
