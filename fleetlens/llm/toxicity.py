@@ -39,6 +39,11 @@ def windows(word: str) -> list[str]:
     return [word[i:i + WIDTH] for i in range(0, max(1, len(word) - WIDTH // 2), WIDTH // 2)]
 
 
+def letter_runs(word: str) -> set[str]:
+    """All runs of four letters in a word; the word itself if it is shorter."""
+    return {word[i:i + 4] for i in range(max(1, len(word) - 3))}
+
+
 def subsequences(word: str) -> dict[str, float]:
     """Weight of each subsequence of three letters, scaled to length 1."""
     found: dict[str, float] = {}
@@ -122,7 +127,7 @@ class WordScorer:
         words = [(t or "").split() + [s.replace(" ", "") for s in _SPELLED.findall(t or "")] for t in texts]
         self.known.learn(set().union(*words), self.pack)
         worst = [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.float32).max(initial=-np.inf) for own in words]
-        return 1 / (1 + np.exp(np.clip(-self.scale * np.array(worst, float), None, 700)))
+        return np.where(np.isneginf(worst), 0.0, 1 / (1 + np.exp(np.clip(-self.scale * np.array(worst, float), None, 700))))
 
 
 def linear_svm(rows: np.ndarray, signs: np.ndarray, cost: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -175,8 +180,9 @@ def _fit_words(insults: list[str], disguised: list[str], others: list[str], land
 def fit(texts: Sequence[str], toxic: Sequence[bool], rounds: int = 4, landmarks: int = 160) -> WordScorer:
     """Learn from texts of which only the whole is labelled.
 
-    A word stands out if it comes after many different words in toxic texts and after few or none
-    in others; counting the words before it keeps copies of a text from counting again. Words that
+    A word stands out if it has four letters in a row that come after many different words in toxic
+    texts and after few or none in others; counting the words before them keeps copies of a text
+    from counting again. Words that
     stand out clearly are taken for insults, and so is the most telling word of each toxic text, at
     first by the same measure and then by the scorer's own value. Words of other texts that look
     like insults are added to the examples against.
@@ -184,14 +190,16 @@ def fit(texts: Sequence[str], toxic: Sequence[bool], rounds: int = 4, landmarks:
     units, pairs = [], {True: set(), False: set()}
     for text, flag in zip(texts, toxic):
         words = [letters(w) for w in text.split()]
-        pairs[bool(flag)].update((part, before) for before, w in zip(["", *words], words) for part in windows(w) if len(part) >= 3)
+        pairs[bool(flag)].update((run, before) for before, w in zip(["", *words], words) for run in letter_runs(w))
         units.append(sorted({part for w in words for part in windows(w) if len(part) >= 3}))
     bad, fine = ([u for u, x in zip(units, toxic) if bool(x) == flag and u] for flag in (True, False))
     if not bad or not fine:
         return WordScorer({}, 1.0)
-    in_bad, in_fine = (Counter(w for w, _ in pairs[flag]) for flag in (True, False))
-    odds = {w: np.log((n + 0.5) / len(bad)) - np.log((in_fine[w] + 0.5) / len(fine)) for w, n in in_bad.items()}
-    clear = {w: n for w, n in in_bad.items() if odds[w] > np.log(20)}
+    runs_bad, runs_fine = (Counter(run for run, _ in pairs[flag]) for flag in (True, False))
+    telling = {run: np.log((n + 0.5) / len(bad)) - np.log((runs_fine[run] + 0.5) / len(fine)) for run, n in runs_bad.items()}
+    in_bad, in_fine = (Counter(w for u in part for w in u) for part in (bad, fine))
+    odds = {w: max(telling[run] for run in letter_runs(w)) for w in in_bad}
+    clear = {w: n for w, n in in_bad.items() if odds[w] > np.log(50) and w not in in_fine}
     insults = Counter(clear) + Counter(max(u, key=odds.__getitem__) for u in bad)
     spoiled = {v for w in clear for v in disguises(w) if v not in in_fine}
     others = dict.fromkeys(w for w, _ in in_fine.most_common(1500))
