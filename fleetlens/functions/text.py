@@ -25,9 +25,10 @@ def like_ci(c, pattern: str) -> Column:
     """LIKE with ``%`` and ``_`` wildcards, ignoring case, over the whole text.
 
     Spark's ``ilike`` already treats line breaks as ordinary characters, so a
-    pattern matches across the lines of a statement.
+    pattern matches across the lines of a statement. A backslash stands for
+    itself, as in file paths.
     """
-    return _col(c).ilike(pattern)
+    return _col(c).ilike(pattern.replace("\\", "\\\\"))
 
 
 def quote_name(c) -> Column:

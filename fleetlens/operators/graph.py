@@ -111,7 +111,10 @@ def walk_from(starts: DataFrame, edges: DataFrame, scope: Sequence[str], node: s
     scope = list(scope)
     j0 = _checkpoint(edges.select(*scope, F.col(node).alias("n"), F.col(succ).alias("s")))
     jumps = [j0]
+    links = j0.count()
     while True:
+        if 1 << (len(jumps) - 1) > links:
+            raise ValueError("the walk never ends: its links form a cycle")
         prev = jumps[-1]
         nxt = (prev.alias("a").join(prev.alias("b"),
                                     [F.col(f"a.{c}") == F.col(f"b.{c}") for c in scope]

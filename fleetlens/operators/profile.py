@@ -56,7 +56,7 @@ def approx_column_stats(df: DataFrame, table_name: str, lg_k: int = 14) -> DataF
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(df.columns):
         aggs.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"__n{i}"))
-        aggs.append(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_as_text(df, c), lg_k)),
+        aggs.append(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), _as_text(df, c)), lg_k)),
                                F.lit(0)).alias(f"__d{i}"))
     one = df.agg(*aggs)
     stacked = one.select(F.explode(F.array(*[
@@ -95,14 +95,14 @@ def column_histogram(df: DataFrame, column: str, steps: int = 200) -> DataFrame:
         (F.col("ord") - prev_ord - 1).cast("bigint").alias("distinct_range_values"))
 
 
-def key_advisor(df: DataFrame, workload: DataFrame, min_rows: int = 1000,
+def key_advisor(df: DataFrame, workload: DataFrame,
                 max_null_fraction: float = 0.5, min_distinct: int = 10) -> DataFrame:
     """Rank candidate key columns by workload use and selectivity.
 
     ``workload`` has one row per column use: (column_name, use) with use one of
     'equality', 'range', 'order' or 'select'. Equality and range predicates make
-    a column a key candidate; a small table, a mostly-null column or one with
-    few distinct values is rejected; selected-only columns become includes.
+    a column a key candidate; a mostly-null column or one with few distinct values
+    is rejected; selected-only columns become includes.
     Candidates are ranked by equality uses, then range uses, then selectivity
     (most distinct values first).
     """
@@ -119,7 +119,6 @@ def key_advisor(df: DataFrame, workload: DataFrame, min_rows: int = 1000,
     null_frac = F.col("nulls") / F.col("rows")
     predicate = (F.col("equality_uses") + F.col("range_uses") + F.col("order_uses")) > 0
     role = (F.when(~predicate, "include")
-             .when(F.col("rows") < min_rows, "rejected: small table")
              .when(null_frac > max_null_fraction, "rejected: mostly null")
              .when(F.col("distinct_values") < min_distinct, "rejected: few values")
              .otherwise("key"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,33 +41,13 @@ def distinct_by(df: DataFrame, keys: Sequence[str], fence: bool = False,
     return keyed.distinct()
 
 
-def where_null_false(cond: Column) -> Column:
-    """A condition where null counts as false (SQL WHERE semantics made explicit)."""
-    return F.coalesce(cond, F.lit(False))
-
-
-def select_typed(df: DataFrame, spec: Sequence[tuple[str, str | Column, str]]) -> DataFrame:
-    """Project to (name, expression, type) triples, casting every output column."""
-    cols = []
-    for name, expr, dtype in spec:
-        c = F.col(expr) if isinstance(expr, str) else expr
-        cols.append(c.cast(dtype).alias(name))
-    return df.select(*cols)
-
-
-MAX_PIVOT_COLUMNS = 10_000
-
-
 def pivot_names(df: DataFrame, name: str) -> list[str]:
     """Distinct non-null values of ``name``, folded to lower case and sorted.
 
-    The result is one short row per distinct name and is checked against
-    ``MAX_PIVOT_COLUMNS`` before it is used as a schema.
+    The result is one short row per distinct name; each becomes a column.
     """
     rows = (df.select(F.lower(F.col(name)).alias("n")).where(F.col("n").isNotNull())
-              .distinct().limit(MAX_PIVOT_COLUMNS + 1).collect())
-    if len(rows) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"more than {MAX_PIVOT_COLUMNS} distinct names in {name}")
+              .distinct().collect())
     return sorted(r["n"] for r in rows)
 
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.operators.numbering import ordinal
 
@@ -94,8 +95,9 @@ def append_new(batch: DataFrame, target: str, keys: Sequence[str],
                partition_by: Sequence[str] = ()) -> None:
     """Append the rows whose keys ``target`` lacks; repeating an append adds nothing.
 
-    Existing keys are read only from the table partitions the rows belong to
-    (the anti-join includes the partition columns, so Spark prunes the rest).
+    Null keys match each other. Existing keys are read only from the days the
+    rows belong to: the distinct values of date partition columns, one for each
+    day, are collected first and prune the scan of the target.
     With partition columns, rows are rebalanced on them: each table partition
     is written by one task, except that adaptive execution splits a partition
     holding a large share of the rows across several tasks and merges small
@@ -104,7 +106,13 @@ def append_new(batch: DataFrame, target: str, keys: Sequence[str],
     spark = batch.sparkSession
     if path_exists(spark, target):
         have = spark.read.parquet(target).select(*partition_by, *keys)
-        batch = batch.join(have, [*partition_by, *keys], "left_anti")
+        for c in partition_by:
+            if batch.schema[c].dataType == T.DateType() and have.schema[c].dataType == T.DateType():
+                days = [r[c] for r in batch.select(c).distinct().collect()]
+                have = have.where(F.col(c).isin([d for d in days if d is not None])
+                                  | (F.col(c).isNull() if None in days else F.lit(False)))
+        same = [batch[c].eqNullSafe(have[c]) for c in (*partition_by, *keys)]
+        batch = batch.join(have, same, "left_anti")
     w = batch
     if partition_by:
         w = batch.hint("rebalance", *partition_by)

@@ -120,17 +120,19 @@ def restore_chain(history: DataFrame, stop_at) -> DataFrame:
     # Each log's successor: the highest-id log starting where it ends, unless that
     # one was discarded to NUL; a log finishing at or after stop_at ends the chain.
     chosen = logs.groupBy("database_guid", "first_lsn").agg(
-        F.max_by(F.struct("backup_set_id", "physical_device_name"), "backup_set_id").alias("c")) \
+        F.max_by(F.struct("backup_set_id", "physical_device_name", "backup_finish_date"), "backup_set_id").alias("c")) \
         .where(F.coalesce(F.upper(F.col("c.physical_device_name")) != "NUL", F.lit(True))) \
         .select("database_guid", F.col("first_lsn").alias("last_lsn"),
-                F.col("c.backup_set_id").alias("next_id"))
+                F.col("c.backup_set_id").alias("next_id"), F.col("c.backup_finish_date").alias("next_finish"))
     # Only logs past the base can be on its chain, and only those finishing before
     # stop_at can lead further.
     edges = (logs.where(F.col("backup_finish_date") < stop)
                  .join(base_last, "database_guid")
                  .where(F.col("last_lsn") > F.col("base_last"))
-                 .select("database_guid", "last_lsn", "backup_set_id")
+                 .select("database_guid", "last_lsn", "backup_set_id", "backup_finish_date")
                  .join(chosen, ["database_guid", "last_lsn"])
+                 # An empty log starts where it ends; a later log follows, never itself.
+                 .where(F.struct("next_finish", "next_id") > F.struct("backup_finish_date", "backup_set_id"))
                  .select("database_guid", "backup_set_id", "next_id"))
     walk = walk_from(first.select("database_guid", "backup_set_id"), edges,
                      ["database_guid"], "backup_set_id", "next_id")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import quote_name
+from fleetlens.functions.text import like_ci, quote_name
 from fleetlens.operators.relational import distinct_by
 from fleetlens.sources.tables import read_table
 
@@ -27,7 +27,7 @@ SYSTEM_DATABASES = ["master", "tempdb", "model", "msdb"]
 def catalog_search(indexes: DataFrame, pattern: str) -> DataFrame:
     """Objects whose name matches a LIKE pattern (case ignored), with schema and type."""
     cols = ["server_name", "database_name", "schema_name", "object_name", "object_type"]
-    return (indexes.where(F.col("object_name").ilike(pattern)).select(*cols).distinct()
+    return (indexes.where(like_ci("object_name", pattern)).select(*cols).distinct()
                    .orderBy("object_name", "server_name"))
 
 

@@ -171,10 +171,10 @@ WITH RECURSIVE e AS (SELECT DISTINCT server_name, database_name, name AS src, un
                      FROM principals WHERE database_name IS NOT NULL),
 walk(server_name, database_name, src, dst, depth) AS (
   SELECT server_name, database_name, src, dst, 1 FROM e
-  UNION ALL
+  UNION
   SELECT w.server_name, w.database_name, w.src, e.dst, w.depth + 1
   FROM walk w JOIN e ON e.server_name = w.server_name AND e.database_name = w.database_name AND e.src = w.dst
-  WHERE w.depth < 64)
+  WHERE w.depth < (SELECT count(DISTINCT dst) FROM e))
 SELECT server_name, database_name, src AS principal_name, dst AS role_name, CAST(min(depth) AS INTEGER) AS depth
 FROM walk GROUP BY ALL
 """

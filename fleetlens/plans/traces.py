@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import classic_datetime, fold, wall_clock
+from fleetlens.functions.text import classic_datetime, fold, like_ci, wall_clock
 from fleetlens.operators.numbering import dense_rank_within
 from fleetlens.operators.relational import distinct_by
 from fleetlens.sources.tables import read_table
@@ -95,7 +95,7 @@ def long_running_queries(trace: DataFrame, pattern: str, min_us: int) -> DataFra
     """Statements matching a LIKE pattern (case ignored) that ran longer than ``min_us``."""
     ev = clean_trace(trace, ["start_time", "database_name", "login_name", "text_data",
                              "duration_us"]).where(
-        F.col("text_data").ilike(pattern) & (F.col("duration_us") > F.lit(min_us)))
+        like_ci("text_data", pattern) & (F.col("duration_us") > F.lit(min_us)))
     return ev.select("server_name", "event_sequence", "start_time", "database_name",
                      "login_name", "text_data", "duration_us",
                      F.expr("duration_us div 1000000").cast("bigint").alias("duration_s"))
@@ -113,7 +113,7 @@ def audit_trail(trace: DataFrame, login: str, pattern: str, n: int) -> DataFrame
     """The ``n`` most recent statements of one login whose text matches a pattern."""
     ev = clean_trace(trace, ["start_time", "login_name", "host_name", "application_name",
                              "database_name", "text_data"]).where(
-        (fold("login_name") == fold(F.lit(login))) & F.col("text_data").ilike(pattern))
+        (fold("login_name") == fold(F.lit(login))) & like_ci("text_data", pattern))
     return (ev.select("server_name", "event_sequence", "start_time", "login_name",
                       "host_name", "application_name", "database_name", "text_data")
               .orderBy(F.col("start_time").desc(), "server_name", "event_sequence")
@@ -172,12 +172,13 @@ LIMIT 20
 
 
 # Steps that turn a statement into its literal-free fingerprint, applied in order
-# after lower-casing: N-prefixed string literals, other string literals, numbers
-# that are not part of a name, lists of placeholders, then white space.
+# after lower-casing: string literals, the N before such a literal, numbers that
+# are not part of a name (also hexadecimal, with an exponent, or without a leading
+# zero), lists of placeholders, then white space.
 FINGERPRINT_STEPS = [
-    (r"(^|[^a-z0-9_])n'[^']*+(?:''[^']*+)*+'", "$1?"),
     (r"'[^']*+(?:''[^']*+)*+'", "?"),
-    (r"(^|[^a-z0-9_@#$.])[0-9]++(?:\.[0-9]++)?", "$1?"),
+    (r"(^|[^a-z0-9_@#$])n\?", "$1?"),
+    (r"(^|[^a-z0-9_@#$.])(?:0x[0-9a-f]*+|(?:[0-9]++(?:\.[0-9]++)?|\.[0-9]++)(?:e[+-]?[0-9]++)?)", "$1?"),
     (r"\([\s?,]*\?[\s?,]*\)", "(?)"),
     (r"\s+", " "),
 ]
@@ -210,9 +211,9 @@ WITH st AS (
       regexp_replace(
         regexp_replace(
           regexp_replace(
-            regexp_replace(lower(text_data), '(^|[^a-z0-9_])n''[^'']*(''''[^'']*)*''', '\\1?', 'g'),
-            '''[^'']*(''''[^'']*)*''', '?', 'g'),
-          '(^|[^a-z0-9_@#$.])[0-9]+(\\.[0-9]+)?', '\\1?', 'g'),
+            regexp_replace(lower(text_data), '''[^'']*(''''[^'']*)*''', '?', 'g'),
+            '(^|[^a-z0-9_@#$])n\\?', '\\1?', 'g'),
+          '(^|[^a-z0-9_@#$.])(0x[0-9a-f]*|([0-9]+(\\.[0-9]+)?|\\.[0-9]+)(e[+-]?[0-9]+)?)', '\\1?', 'g'),
         '\\([\\s?,]*\\?[\\s?,]*\\)', '(?)', 'g'),
       '\\s+', ' ', 'g')) AS fingerprint
   FROM (SELECT DISTINCT ON (server_name, event_sequence) * FROM trace_events)
@@ -337,13 +338,14 @@ def approx_distinct_logins(trace: DataFrame, lg_k: int = 14) -> DataFrame:
     """Events, and estimated distinct logins and hosts, per server and day.
 
     HyperLogLog sketches (2^lg_k buckets, about 0.8% standard error at the
-    default) merge on the map side; an all-null group estimates exactly 0.
+    default) merge on the map side; an all-null group estimates exactly 0. A sketch
+    skips empty text, so every value gets a character before it.
     """
     ev = clean_trace(trace, ["start_time", "login_name", "host_name"]) \
         .withColumn("day", F.to_date("start_time"))
 
     def estimate(c):
-        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.lower(c), lg_k)), F.lit(0))
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.lower(c)), lg_k)), F.lit(0))
 
     return ev.groupBy("server_name", "day").agg(
         F.count(F.lit(1)).alias("events"),

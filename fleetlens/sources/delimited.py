@@ -93,17 +93,18 @@ def _regex_literal(s: str) -> str:
 
 
 def bulk_import_rejects(spark: SparkSession, path: str, schema: T.StructType, key: str,
-                        max_errors: int, target: str, reject_folder: str,
+                        max_errors: int | None, target: str, reject_folder: str,
                         field_term: str = "\t") -> DataFrame:
     """Load good lines into ``target`` and rejected ones (with reasons) into ``reject_folder``.
 
-    The job fails, writing nothing, when more than ``max_errors`` lines are rejected.
+    The job fails, writing nothing, when more than ``max_errors`` lines are rejected;
+    ``None`` allows any number.
     """
     checked = split_rejects(spark, path, schema, key, field_term)
     checkpoint_root(spark)
     checked = checked.checkpoint(eager=True)
     rejected = checked.where(~F.col("accepted")).count()
-    if rejected > max_errors:
+    if max_errors is not None and rejected > max_errors:
         raise ValueError(f"{rejected} rejected lines exceed the maximum of {max_errors}")
     checked.where("accepted").select("row.*").write.mode("errorifexists").parquet(target)
     checked.where(~F.col("accepted")).select("line_no", "reason", "value") \
