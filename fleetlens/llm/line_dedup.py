@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.sources.tables import read_table
 
 _KEY = "__line_key"
+_BLANK = hashlib.md5(b"").hexdigest()
+
+
+def _even_spaces(line: F.Column) -> F.Column:
+    """A line with each run of white space made one space, and none at its ends."""
+    # Few lines have such runs, and looking for them is much cheaper than replacing by a pattern.
+    uneven = reduce(or_, (F.contains(line, F.lit(x)) for x in ("  ", "\t", "\r", "\f", "\v")))
+    return F.trim(F.when(uneven, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
 
 def _line_keys(text: str) -> F.Column:
-    """A 128-bit key for each line of a text, in order; null for lines without a visible character."""
-    return F.transform(F.split(text, "\n", -1),
-                       lambda line: F.when(F.trim(F.regexp_replace(line, r"\s+", " ")) != "",
-                                           F.md5(F.trim(F.regexp_replace(line, r"\s+", " ")).cast("binary"))))
+    """A 128-bit key for each line of a text, in order; _BLANK for lines without a visible character."""
+    return F.transform(F.split(text, "\n", -1), lambda line: F.md5(_even_spaces(line).cast("binary")))
 
 
 def widespread_lines(docs: DataFrame, site: str, min_sites: int = 5, margin: float = 0.2) -> DataFrame:
@@ -28,7 +38,7 @@ def widespread_lines(docs: DataFrame, site: str, min_sites: int = 5, margin: flo
     """
     pairs = (docs.where(F.col(site).isNotNull())
              .select(F.col(site).cast("string").alias("site"), F.explode(F.array_distinct(_line_keys("text"))).alias(_KEY))
-             .where(F.col(_KEY).isNotNull()))
+             .where(F.col(_KEY) != _BLANK))
     spread = (pairs.groupBy(_KEY).agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("s"), "site"), F.lit(12)))
                                       .alias("sites"))
               .where(F.col("sites") >= min_sites * (1 - margin)))
@@ -51,14 +61,15 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 5
     hits = (docs.select(F.xxhash64("text").alias("__text_key"), F.explode(F.array_distinct(_line_keys("text"))).alias(_KEY))
             .distinct().join(lines, _KEY)
             .groupBy("__text_key").agg(F.collect_set(_KEY).alias("drop")))
-    found = docs.withColumn("__text_key", F.xxhash64("text")).join(hits, "__text_key", "left")
     both = F.arrays_zip(F.split("text", "\n", -1).alias("line"), _line_keys("text").alias("key"))
-    left = F.filter(both, lambda x: ~F.coalesce(F.array_contains(F.col("drop"), x["key"]), F.lit(False)))
+    left = F.filter(both, lambda x: ~F.array_contains(F.col("drop"), x["key"]))
+    found = (docs.withColumn("__text_key", F.xxhash64("text")).join(hits, "__text_key", "left")
+             .select("doc_id", "text", F.coalesce(F.array_size(F.split("text", "\n", -1)), F.lit(0)).alias("n_lines"),
+                     F.when(F.col("drop").isNotNull(), F.transform(left, lambda x: x["line"])).alias("left")))
     return found.select(
-        "doc_id", F.when(F.col("drop").isNull(), F.col("text")).otherwise(
-            F.array_join(F.transform(left, lambda x: x["line"]), "\n")).alias("text"),
-        F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).cast("long").alias("n_lines"),
-        F.when(F.col("drop").isNull(), 0).otherwise(F.size(both) - F.size(left)).cast("long").alias("n_removed"))
+        "doc_id", F.when(F.col("left").isNull(), F.col("text")).otherwise(F.array_join("left", "\n")).alias("text"),
+        F.col("n_lines").cast("long").alias("n_lines"),
+        F.when(F.col("left").isNull(), 0).otherwise(F.col("n_lines") - F.size("left")).cast("long").alias("n_removed"))
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
