@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.sources.tables import read_table
 
 _KEY = "__line_key"
+_PARTS = 32  # a line's rows are matched in that many parts, since a third of all texts may have it
 _BLANK = hashlib.md5(b"").hexdigest()
 
 
@@ -27,6 +28,13 @@ def _line_keys(text: str) -> F.Column:
     return F.transform(F.split(text, "\n", -1), lambda line: F.md5(_even_spaces(line).cast("binary")))
 
 
+def _on_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of the rows whose line is among `lines`."""
+    parts = lines.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
+    rows = rows.withColumn("__part", F.spark_partition_id() % _PARTS)
+    return rows.join(parts, [_KEY, "__part"], "left_semi").drop("__part")
+
+
 def widespread_lines(docs: DataFrame, site: str, min_sites: int = 5, margin: float = 0.2) -> DataFrame:
     """Keys of the lines that occur on at least `min_sites` different sites.
 
@@ -44,7 +52,7 @@ def widespread_lines(docs: DataFrame, site: str, min_sites: int = 5, margin: flo
               .where(F.col("sites") >= min_sites * (1 - margin)))
     sure = spread.where(F.col("sites") > min_sites * (1 + margin)).select(_KEY)
     near = spread.where(F.col("sites") <= min_sites * (1 + margin)).select(_KEY)
-    exact = (pairs.join(near, _KEY, "left_semi").distinct()
+    exact = (_on_lines(pairs, near).distinct()
              .groupBy(_KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_sites).select(_KEY))
     return sure.unionByName(exact)
 
@@ -58,12 +66,13 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 5
     """
     docs = docs.select("doc_id", "text", F.col(site).alias("site"))
     lines = widespread_lines(docs, "site", min_sites)
-    hits = (docs.select(F.xxhash64("text").alias("__text_key"), F.explode(F.array_distinct(_line_keys("text"))).alias(_KEY))
-            .distinct().join(lines, _KEY)
-            .groupBy("__text_key").agg(F.collect_set(_KEY).alias("drop")))
+    # Rows are told apart by doc_id too, so that copies of one text don't meet in one task.
+    row = F.xxhash64("doc_id", "text").alias("__row")
+    hits = (_on_lines(docs.select(row, F.explode(F.array_distinct(_line_keys("text"))).alias(_KEY)), lines)
+            .groupBy("__row").agg(F.collect_set(_KEY).alias("drop")))
     both = F.arrays_zip(F.split("text", "\n", -1).alias("line"), _line_keys("text").alias("key"))
     left = F.filter(both, lambda x: ~F.array_contains(F.col("drop"), x["key"]))
-    found = (docs.withColumn("__text_key", F.xxhash64("text")).join(hits, "__text_key", "left")
+    found = (docs.select("*", row).join(hits, "__row", "left")
              .select("doc_id", "text", F.coalesce(F.array_size(F.split("text", "\n", -1)), F.lit(0)).alias("n_lines"),
                      F.when(F.col("drop").isNotNull(), F.transform(left, lambda x: x["line"])).alias("left")))
     return found.select(
