@@ -66,6 +66,23 @@ def test_statistics_equal_a_plain_version(spark, odd_dir):
     assert quality.text_statistics(pa.array(texts, pa.string())).tolist() == [plain_statistics(t) for t in texts]
 
 
+def test_quality_of_documents_kept_from_training(spark, sf_dir):
+    large = sf_dir.replace("sf0.01", "sf0.1")
+    labels = spark.read.parquet(f"{large}/labels.parquet").where(is_held_out())
+    rows = quality.run_quality(spark, large).where("not base_failed").join(labels, "doc_id").collect()
+    bad = [r.kept for r in rows if r.quality == 0]
+    good = [r.kept for r in rows if r.quality == 1]
+    assert len(bad) > 50 and bad.count(False) >= 0.9 * len(bad)
+    assert good.count(False) <= 0.01 * len(good)
+
+
+def test_a_few_symbols_do_not_refuse_a_document():
+    # Shares made up for the test: good documents have no symbols, bad ones many.
+    share = np.r_[np.zeros(300), np.linspace(0.1, 0.4, 30)]
+    judge = quality.OddValues(share, share == 0, 0.002)
+    assert (judge.anomaly(np.array([0, 0.001, 0.01, 0.2, 0.5])) > judge.limit).tolist() == [False] * 3 + [True] * 2
+
+
 def test_held_out_ids_are_a_fifth(spark):
     share = spark.range(10000).select(F.avg(is_held_out("id").cast("int"))).first()[0]
     assert abs(share - 0.2) < 0.02
