@@ -23,7 +23,7 @@ from fleetlens.llm.words import slices
 from fleetlens.sources.tables import read_table
 
 UNDETERMINED = "und"
-_STRETCH = 32  # letters of a long word that are scored at once, so that probabilities don't vanish
+_STRETCH = 32  # letters of a long word that are read at once, so that probabilities don't vanish
 
 
 def letters(word: str) -> str:
@@ -32,6 +32,11 @@ def letters(word: str) -> str:
     return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
+def stretches(word: str) -> list[str]:
+    """A word in parts of _STRETCH letters; without spaces between words, a whole sentence is one."""
+    return [word[i:i + _STRETCH] for i in range(0, len(word), _STRETCH)]
+
+
 def vocabulary(model: str) -> frozenset[str]:
     """Pieces of a sentencepiece model that consist of letters, in lower case."""
     pieces = sentencepiece.SentencePieceProcessor(model_file=model)
@@ -63,8 +68,8 @@ class SegmentModel:
 
     def log_likelihood(self, word: str) -> np.ndarray:
         total = np.zeros(len(self.languages))
-        for i in range(0, len(word), _STRETCH):
-            total += np.log(self.forward(word[i:i + _STRETCH])[-1])
+        for part in stretches(word):
+            total += np.log(self.forward(part)[-1])
         return total
 
     def posterior(self, text: str) -> np.ndarray:
@@ -75,10 +80,12 @@ class SegmentModel:
         return likely / likely.sum()
 
     def expected_counts(self, words: Mapping[str, int], language: int) -> Counter[str]:
-        """How often each piece is used in words with these counts, over all segmentations."""
+        """How often each piece is used in words with these counts, over all segmentations.
+
+        Words are at most a stretch long.
+        """
         used: Counter[str] = Counter()
         for word, times in words.items():
-            word = word[:_STRETCH]
             before = self.forward(word)[:, language]
             after = np.zeros(len(word) + 1)
             after[-1] = 1
@@ -96,11 +103,12 @@ class SegmentModel:
 def fit(texts: Iterable[tuple[str, str]], pieces: frozenset[str], words: int = 3000, rounds: int = 2) -> SegmentModel:
     """Learn piece probabilities from (language, text) pairs, by expectation maximisation.
 
-    Each language is learned from its `words` most frequent words.
+    Each language is learned from its `words` most frequent words, long ones being cut into stretches.
     """
     counts: dict[str, Counter[str]] = {}
     for language, text in texts:
-        counts.setdefault(language, Counter()).update(filter(None, map(letters, text.split())))
+        counts.setdefault(language, Counter()).update(
+            part for word in text.split() for part in stretches(letters(word)))
     languages = sorted(counts)
     common = [dict(counts[x].most_common(words)) for x in languages]
     # Single characters are always pieces, so every word seen has a segmentation.

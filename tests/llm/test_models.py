@@ -52,6 +52,12 @@ def test_forward_sums_all_segmentations():
     assert np.isclose(np.exp(model.log_likelihood("ab"))[0], 0.5 * 0.25 + 0.125)
 
 
+def test_all_of_a_long_word_is_learned():
+    # Two languages made up for the test, written without spaces and with the same beginning.
+    model = language_id.fit([("x", "e" * 32 + "ab" * 40), ("y", "e" * 32 + "cd" * 40)], frozenset({"ab", "cd"}))
+    assert model.posterior("abab")[0] > 0.99 and model.posterior("cdcd")[1] > 0.99
+
+
 def plain_statistics(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = Counter(tuple(words[i:i + 8]) for i in range(len(words) - 7))
