@@ -96,10 +96,11 @@ def layout_rebuild(spark: SparkSession, path: str, key: str, out: str,
          .write.mode("errorifexists").partitionBy("group").parquet(f"{out}/rewritten"))
     # Files that overlap nothing keep their rows and their key range: each is
     # written by one task into a folder of its own (no bytes pass the driver).
-    # Files without a key value have no range and are kept together.
+    # Files without a key value have no range; each gets a negative group of its own.
     alone = groups.where(F.col("group_files") == 1).select("file", "group")
     (src.withColumn("file", F.col(FILE)).join(moved.select("file"), "file", "left_anti")
-        .join(alone, "file", "left").drop("file").fillna(-1, ["group"])
+        .join(alone, "file", "left")
+        .withColumn("group", F.coalesce("group", -1 - F.pmod(F.xxhash64("file"), F.lit(2 ** 62)))).drop("file")
         .repartition("group").write.mode("errorifexists").partitionBy("group")
         .parquet(f"{out}/kept"))
     return read_version(spark, out, src.schema)

@@ -221,6 +221,16 @@ def test_layout_rebuild_and_reorganize(spark, odd_people):
     assert layout.layout_fragmentation(spark, out).collect()[0].overlapping_files == 0
 
 
+def test_reorganize_keeps_files_without_a_key_apart(spark, odd_people):
+    src = fresh("keyless")
+    no_key = odd_people.withColumn("people_id", F.lit(None).cast("bigint"))
+    no_key.repartition(4).write.parquet(src + "/a")
+    odd_people.orderBy("people_id").coalesce(1).write.parquet(src + "/b")
+    out = layout.layout_rebuild(spark, src, "people_id", fresh("reorganized"), "reorganize")
+    assert rows(out) == rows(no_key.unionByName(odd_people))
+    assert out.where("people_id is null").select("_metadata.file_path").distinct().count() == 4
+
+
 def test_covering_lookup_equals_scan(spark, odd_people):
     copy = layout.covering_copy(odd_people, "lname", "lname_key", "people_id", ["fname", "phone"],
                                 fresh("narrow"))
