@@ -13,6 +13,9 @@ Where small ends is set by cost, from how many sets share a shingle on average.
 A list may hold a great many copies of one text. Its members are first compared with the one
 that has the fewest rare shingles, which is most often the original. That joins nearly all of
 them, and only members that are still apart are then compared with each other.
+
+Before two sets are compared, short sketches of them are. These tell a least number of shingles
+that only one of the two has, which rules out most pairs without moving any set.
 """
 
 from __future__ import annotations
@@ -31,7 +34,8 @@ from fleetlens.sources.tables import read_table
 
 WORDS = 5
 _COUNTER_BITS = 18
-_FILTER_BITS = 20
+_MOST_FILTER_BITS = 26
+_BROADCAST_LINKS = 500_000
 _SPREAD = 32  # parts of a list whose shingle many sets have
 
 
@@ -81,6 +85,21 @@ def set_key(members: np.ndarray) -> int:
     return int(mix(np.sum(mix(members), keepdims=True) + np.uint64(len(members)))[0] >> np.uint64(1)) if len(members) else -1
 
 
+def sketch(members: np.ndarray) -> bytes:
+    """For each of some cells whether an odd number of members fall in it; a power of two, about two for each member."""
+    cells = 1 << max(6, (2 * len(members)).bit_length())
+    odd = np.bincount((mix(members) & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """At least so many members are in only one of the sets of two sketches."""
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(y) > len(x):  # cells of the larger sketch that are one in the smaller
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def prefix_keys(members: np.ndarray, small: int) -> np.ndarray:
     """What a set looks up: single shingles as positive numbers, pairs as negative ones.
 
@@ -130,37 +149,66 @@ def small_limit(counts: np.ndarray) -> int:
 
 
 def _lookups(docs: DataFrame, order: ShingleOrder, small: int) -> DataFrame:
-    """For each document its set's key and size, and for the first copy of a set in a task its lookups."""
+    """For each document its set's key and size, and for the first copy of a set in a task its lookups and sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for begin, texts in slices(batch.column("text")):
-                keys, sizes, found = [], [], []
+                keys, sizes, found, sketches = [], [], [], []
                 for members in order.sets(texts):
                     key = set_key(members)
                     keys.append(key)
                     sizes.append(len(members))
                     found.append(None if key in seen else prefix_keys(members, small))
+                    sketches.append(None if key in seen else sketch(members))
                     seen.add(key)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(begin, len(texts)), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(found, pa.list_(pa.int64()))], ["doc_id", "set", "size", "lookups"])
+                     pa.array(found, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                    ["doc_id", "set", "size", "lookups", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, set long, size long, lookups array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, set long, size long, lookups array<long>, sketch binary")
+
+
+def _promising(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set keys without those whose sketches show that their sets differ too much."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Sets of n and m shingles that are alike enough have at most (n + m) / 7 that the other lacks.
+            keep = [7 * least_difference(x, y) <= total for x, y, total in zip(*(batch.column(c).to_pylist() for c in ("x", "y", "total")))]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    sketches = found.where("sketch IS NOT NULL").select("set", "size", "sketch").dropDuplicates(["set"])
+    x = sketches.select(F.col("set").alias("a"), F.col("size").alias("n"), F.col("sketch").alias("x"))
+    y = sketches.select(F.col("set").alias("b"), F.col("size").alias("m"), F.col("sketch").alias("y"))
+    return (pairs.distinct().join(x, "a").join(y, "b").select("a", "b", "x", "y", (F.col("n") + F.col("m")).alias("total"))
+            .mapInArrow(compare, "a long, b long"))
+
+
+def _key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit for each remainder of the keys by the number of bits, which grows with the keys up to a bound."""
+    bits = 1 << min(_MOST_FILTER_BITS, max(15, (16 * keys.count()).bit_length()))
+    place = F.col("set") % bits + 1
+    parts = (keys.groupBy(F.bitmap_bucket_number(place).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    table = np.zeros((bits >> 15, 1 << 12), np.uint8)
+    for part in parts:
+        table[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
+    return table.reshape(-1)
 
 
-def _similar(docs: DataFrame, order: ShingleOrder, pairs: DataFrame) -> DataFrame:
+def _similar(docs: DataFrame, order: ShingleOrder, found: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of set keys whose sets are alike enough.
 
-    The sets are made again from the texts. A filter of fixed size tells the tasks which sets
+    The sets are made again from the texts. A filter of bounded size tells the tasks which sets
     are in no pair, so nearly all that is shuffled is needed.
     """
-    pairs = pairs.distinct().checkpoint()
+    pairs = _promising(pairs, found).checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    bits = np.zeros(1 << _FILTER_BITS, bool)
-    bits[wanted.select((F.col("set") % (1 << _FILTER_BITS)).alias("bit")).distinct().toPandas()["bit"].to_numpy(np.int64)] = True
+    bits = _key_filter(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -169,7 +217,7 @@ def _similar(docs: DataFrame, order: ShingleOrder, pairs: DataFrame) -> DataFram
                 rows = []
                 for members in order.sets(texts):
                     key = set_key(members)
-                    if key >= 0 and bits[key % len(bits)] and key not in seen:
+                    if key >= 0 and bits[key // 8 % len(bits)] >> key % 8 & 1 and key not in seen:
                         seen.add(key)
                         rows.append((key, members.tobytes()))
                 if rows:
@@ -239,8 +287,8 @@ def _links(docs: DataFrame, order: ShingleOrder, found: DataFrame, small: int) -
     part = Window.partitionBy("key", "part")
     central = part.orderBy("place", "set")
     lists = (entries.withColumn("center", F.first(F.struct("set", "size", "place")).over(central))
-             .withColumn("others", F.count(F.lit(1)).over(part))
-             .where((F.col("others") > 1) | (F.shiftright("key", 56) >= frequent)).drop("others", "part"))
+             .withColumn("alone", F.min("set").over(part) == F.max("set").over(part))
+             .where(~F.col("alone") | (F.shiftright("key", 56) >= frequent)).drop("alone", "part"))
     path = scratch_path(docs.sparkSession, "shingle-lists")
     lists.write.parquet(path)
     lists = docs.sparkSession.read.parquet(path)
@@ -253,9 +301,11 @@ def _links(docs: DataFrame, order: ShingleOrder, found: DataFrame, small: int) -
                                                            F.struct("main.set", "main.size", "main.place").alias("center"))))
     near = stars.where((F.col("x") != F.col("center.set")) & _sizes_fit("size", "center.size")
                        & _enough_left(F.col("size"), F.col("place"), F.col("center.size"), F.col("center.place")))
-    first = _similar(docs, order, near.select(F.least("x", "center.set").alias("a"), F.greatest("x", "center.set").alias("b")))
+    first = _similar(docs, order, found, near.select(F.least("x", "center.set").alias("a"), F.greatest("x", "center.set").alias("b")))
 
     known = connected_components(first).withColumnRenamed("node", "set")
+    if first.count() <= _BROADCAST_LINKS:
+        known = F.broadcast(known)
     placed = (lists.drop("center").join(known, "set", "left").withColumn("component", F.coalesce("component", "set")))
     apart = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("key"))
@@ -266,7 +316,7 @@ def _links(docs: DataFrame, order: ShingleOrder, found: DataFrame, small: int) -
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
                   & (F.struct("x.size", "x.set") < F.struct("y.size", "y.set")) & _sizes_fit("x.size", "y.size")
                   & _enough_left(F.col("x.size"), F.col("x.place"), F.col("y.size"), F.col("y.place")))
-    second = _similar(docs, order, rest.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")))
+    second = _similar(docs, order, found, rest.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")))
     return first.unionByName(second)
 
 
