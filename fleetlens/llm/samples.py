@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,16 +15,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
     """At most `size` documents of each value of a label, the same ones every time.
 
     Documents are taken in the order of a hash of their id. Held-out ids and null labels are
-    left out. Returns doc_id, text and label. Only ids are ranked; at most `size` ids for each
+    left out, and a repeated id counts once. Returns doc_id, text and label. Only ids are ranked; at most `size` ids for each
     value of the label are sent to the tasks that read the texts.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).where(F.col("label").isNotNull() & ~is_held_out())
-    values = [r["label"] for r in known.select("label").distinct().collect()]
-    chosen = None
-    for value in values:
-        part = known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-        chosen = part if chosen is None else chosen.unionByName(part)
-    if chosen is None:
-        return docs.select("doc_id", "text").join(known, "doc_id").limit(0)
+    # Each task passes on its first ids of a label only, so a label that most rows have is no harder.
+    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).drop("place")
     return docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(
         F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id")

@@ -12,13 +12,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Memo(dict):
-    """Values of a function by argument. It starts afresh at `limit` entries, so memory is bounded."""
+    """Values of a function by argument, a string.
+
+    It starts afresh at `limit` entries and does not remember strings over `longest` characters
+    (whole paragraphs, where words have no space between them), so memory is bounded.
+    """
+
+    longest = 100
 
     def __init__(self, function: Callable, limit: int = 500_000):
         super().__init__()
         self.function, self.limit = function, limit
 
     def __missing__(self, key):
+        if len(key) > self.longest:
+            return self.function(key)
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.function(key)
@@ -30,8 +38,8 @@ class Memo(dict):
         self.update(zip(new, function(new)))
 
     def missing(self, keys: Iterable) -> list:
-        """The keys without a value. All of them, if there is no room for more and it starts afresh."""
-        keys = set(keys)
+        """The keys to remember a value for. All of them, if there is no room for more and it starts afresh."""
+        keys = {k for k in keys if len(k) <= self.longest}
         new = [k for k in keys if k not in self]
         if len(new) + len(self) > self.limit:
             self.clear()

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fleetlens.llm import language_id, quality, toxicity
+from fleetlens.llm import language_id, quality, samples, toxicity
 from fleetlens.llm.samples import is_held_out
 
 
@@ -52,6 +52,38 @@ def test_forward_sums_all_segmentations():
     assert np.isclose(np.exp(model.log_likelihood("ab"))[0], 0.5 * 0.25 + 0.125)
 
 
+def segmentations(word, pieces):
+    if not word:
+        yield 1.0
+    for end in range(1, len(word) + 1):
+        if (p := pieces.get(word[:end], 1e-7 if end == 1 else None)) is not None:
+            yield from (p * rest for rest in segmentations(word[end:], pieces))
+
+
+def test_words_score_the_sum_of_all_their_segmentations():
+    pick = np.random.default_rng(1)
+    names = ["a", "b", "é", "日", "ab", "ba", "aab", "éb", "abab", "日a"]
+    pieces = dict(zip(names, pick.random((len(names), 2))))
+    words = ["".join(pick.choice(list("abé日x"), n)) for n in range(1, 9) for _ in range(20)]
+    found = language_id.SegmentModel(["p", "q"], pieces).read(words)
+    for word, values in zip(words, found):
+        expected = [np.log(sum(segmentations(word, {k: v[i] for k, v in pieces.items()}))) for i in (0, 1)]
+        assert np.allclose(values, [*expected, len(word), word.count("x")])
+
+
+def test_long_words_are_not_remembered():
+    memo = language_id.Memo(len)
+    assert memo["a" * 5000] == 5000 and memo["a"] == 1 and list(memo) == ["a"]
+    assert memo.missing(["b", "c" * 5000]) == ["b"]
+
+
+def test_samples_are_bounded_for_each_label(spark):
+    rows = [(i, f"text {i}", "de" if i % 9 == 0 else "en" if i % 9 else None) for i in range(300)] + [(9, "text 9", "de"), (None, "x", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = [r.label for r in samples.labelled_sample(docs, docs, "lang", 20).select("doc_id", "label").distinct().collect()]
+    assert found.count("en") == 20 and 19 <= found.count("de") <= 20
+
+
 def test_all_of_a_long_word_is_learned():
     # Two languages made up for the test, written without spaces and with the same beginning.
     model = language_id.fit([("x", "e" * 32 + "ab" * 40), ("y", "e" * 32 + "cd" * 40)], frozenset({"ab", "cd"}))
