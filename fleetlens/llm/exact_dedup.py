@@ -35,9 +35,21 @@ def duplicate_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The rows of `docs` without later copies of a text, with all their columns."""
-    kept = duplicate_groups(docs, keep).where("kept").select(F.col("doc_id").alias("__kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept_id")), "left_semi")
+    """One row of `docs` for each different text, with all its columns.
+
+    It is the row with the smallest (or largest) doc_id, one without only if all are; of repeated
+    rows or ids with the same text one stays.
+    """
+    pick = {"smallest": F.min_by, "largest": F.max_by}[keep]
+    known = F.col("doc_id").isNotNull()
+    rank = F.struct(known if keep == "largest" else ~known, F.col("doc_id"))
+    text = F.coalesce("text", F.lit(""))
+    rest = [c for c in docs.columns if c != "text"]
+    kept = (docs.select(F.md5(text.cast("binary")).alias("content_key"), text.alias("content"), rank.alias("rank"),
+                        F.struct(*rest, F.col("text").isNull().alias("__null")).alias("row"))
+            .groupBy("content_key", "content").agg(pick("row", "rank").alias("row")))
+    return kept.select(*[F.when(~F.col("row.__null"), F.col("content")).alias("text") if c == "text" else F.col("row")[c].alias(c)
+                         for c in docs.columns])
 
 
 def run_exact_dedup(spark: SparkSession, folder: str) -> DataFrame:

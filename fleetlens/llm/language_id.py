@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetlens.llm.samples import is_held_out, labelled_sample
 from fleetlens.llm.tokenizers import Memo, tokenizer_file
@@ -168,6 +169,8 @@ def fit(texts: Iterable[tuple[str, str]], pieces: frozenset[str], rounds: int =
         counts.setdefault(language, Counter()).update(
             part for word in text.split() for part in stretches(letters(word)))
     languages = sorted(counts)
+    if not languages:
+        return SegmentModel([], {})
     # Single characters are always pieces, so every word seen has a segmentation.
     longest = max(map(len, pieces), default=1)
     known = sorted({w[i:j] for c in counts.values() for w in c for i in range(len(w)) for j in range(i + 1, min(len(w), i + longest) + 1)
@@ -219,8 +222,8 @@ def identify(docs: DataFrame, model: bytes) -> DataFrame:
                     [batch.column("doc_id").slice(begin, len(texts)), pa.array(names, pa.string()), pa.array(scores), pa.array(letters_known)],
                     ["doc_id", "lang_pred", "score", "known_letters"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, known_letters double")
+    kind = (StructType([docs.schema["doc_id"]]).add("lang_pred", "string").add("score", "double").add("known_letters", "double"))
+    return docs.select("doc_id", "text").mapInArrow(run, kind)
 
 
 def run_language_id(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetlens.llm.language_id import letters
 from fleetlens.llm.samples import is_held_out, labelled_sample
@@ -249,8 +250,8 @@ def score_toxicity(docs: DataFrame, model: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(begin, len(texts)),
                                                   pa.array(scorer.scores(texts.to_pylist()))], ["doc_id", "score"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
+    kind = StructType([docs.schema["doc_id"]]).add("score", "double")
+    return docs.select("doc_id", "text").mapInArrow(run, kind)
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
