@@ -17,22 +17,22 @@ from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is in `kept`."""
-    kept = kept.select(F.col("doc_id").alias("__kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept_id")), "left_semi")
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Texts with their whole row in place of the id, so that each row is judged by itself and comes back as it was."""
+    return docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without insults."""
     model = toxicity.train(docs, read_table(spark, folder, "labels"))
-    return _only(docs, toxicity.score_toxicity(docs, model).where("score < 0.5"))
+    return toxicity.score_toxicity(_whole_rows(docs), model).where("score < 0.5").select("doc_id.*")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told from their text."""
+    """Documents with letters, at least half of which occur in one of the learned languages."""
     model = language_id.train(docs, tokenizer_file("piece_bpe_32k.model"))
-    return _only(docs, language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED))
+    told = language_id.identify(_whole_rows(docs), model)
+    return told.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("known_letters") >= 0.5)).select("doc_id.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +42,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near copies."""
-    return _only(docs, ngram_join.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    key = F.struct("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))  # ids may be repeated
+    groups = ngram_join.near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept")).distinct()
+    return docs.join(kept, key.eqNullSafe(F.col("__kept")), "left_semi")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
