@@ -33,7 +33,8 @@ from fleetlens.session import checkpoint_root, scratch_path
 from fleetlens.sources.tables import read_table
 
 WORDS = 5
-_COUNTER_BITS = 18
+_COUNTER_BITS = 18, 24  # least and most; one counter for 128 bytes of text between these
+_CHUNK = 1 << 16  # counters that are sent and added up together
 _MOST_FILTER_BITS = 26
 _BROADCAST_LINKS = 500_000
 _SPREAD = 32  # parts of a list whose shingle many sets have
@@ -65,15 +66,12 @@ class ShingleOrder:
 
     def __init__(self, levels: np.ndarray):
         self.levels = levels
-
-    @classmethod
-    def of_counts(cls, counts: np.ndarray) -> ShingleOrder:
-        return cls(np.minimum(127, 4 * np.log2(1 + counts)).astype(np.uint8))
+        self.shift = np.uint64(65 - len(levels).bit_length())
 
     def sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The set of each text as rising numbers."""
         value, doc = shingle_sets(texts)
-        level = self.levels[value >> np.uint64(64 - _COUNTER_BITS)].astype(np.uint64)
+        level = self.levels[value >> self.shift].astype(np.uint64)
         value = (level << np.uint64(56)) | (mix(value) >> np.uint64(8))
         value = value[np.argsort(doc, kind="stable")]
         for part in np.split(value, np.cumsum(np.bincount(doc, minlength=len(texts)))[:-1]):
@@ -116,31 +114,49 @@ def prefix_keys(members: np.ndarray, small: int) -> np.ndarray:
     return np.concatenate(keys) if keys else first[:0]
 
 
-def _shingle_counts(docs: DataFrame) -> np.ndarray:
-    """Number of shingles by the highest bits of their hash, over all texts."""
+def _shingle_order(docs: DataFrame) -> ShingleOrder:
+    """Shingles by how many there are, over all texts, with the same highest bits of their hash.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _COUNTER_BITS, np.int64)
+    There are the more counters the more text there is, up to a bound. Each task counts for
+    itself; chunks of counters are then added up in parallel and come back as levels of a byte.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max((size // 128).bit_length(), _COUNTER_BITS[0]), _COUNTER_BITS[1])
+    shift = np.uint64(64 - bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << bits, np.uint32)
         for batch in batches:
             for _, texts in slices(batch.column(0)):
-                value, _ = shingle_sets(texts)
-                counts += np.bincount((value >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64), minlength=len(counts))
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["part", "n"])
+                value, times = np.unique(shingle_sets(texts)[0] >> shift, return_counts=True)
+                counts[value] += times.astype(np.uint32)
+        for i in np.flatnonzero(counts.reshape(-1, _CHUNK).any(1)).tolist():
+            part = np.minimum(counts[i * _CHUNK:(i + 1) * _CHUNK], 65535).astype("<u2").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([part], pa.binary())], ["chunk", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, "<u2").astype(np.int64)
+        levels = [np.minimum(127, 4 * np.log2(1 + n)).astype(np.uint8).tobytes() for n in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], ["chunk", "levels"])
 
-    found = docs.select("text").mapInArrow(run, "part long, n long").groupBy("part").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << _COUNTER_BITS, np.int64)
-    counts[found["part"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return counts
+    found = (docs.select("text").mapInArrow(count, "chunk int, counts binary").repartition("chunk")
+             .mapInArrow(add, "chunk int, levels binary").collect())
+    levels = np.zeros((1 << bits) // _CHUNK * _CHUNK, np.uint8)
+    for row in found:
+        levels[row["chunk"] * _CHUNK:(row["chunk"] + 1) * _CHUNK] = np.frombuffer(row["levels"], np.uint8)
+    return ShingleOrder(levels)
 
 
-def small_limit(counts: np.ndarray) -> int:
+def small_limit(order: ShingleOrder) -> int:
     """The largest set for which looking up pairs costs less than scanning lists of shingles.
 
     A pair costs one lookup. A shingle costs one, and one for each other set in its list; their
     mean number is estimated from the rarer half of all shingles, where the first parts lie.
     """
-    rare = np.sort(counts)[:len(counts) // 2].astype(float)
+    rare = 2.0 ** (np.sort(order.levels)[:len(order.levels) // 2] / 4) - 1
     shared = max(0.0, (rare * rare).sum() / max(rare.sum(), 1) - rare.mean() - 1) / max(rare.mean(), 1)
     n = 4
     while (n // 4 + 2) * (n // 4 + 1) / 2 <= (n // 4 + 1) * (2 + shared) and n < 256:
@@ -261,8 +277,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    counts = _shingle_counts(docs)
-    order, small = ShingleOrder.of_counts(counts), small_limit(counts)
+    order = _shingle_order(docs)
+    small = small_limit(order)
     path = scratch_path(spark, "shingle-lookups")
     _lookups(docs, order, small).write.parquet(path)
     found = spark.read.parquet(path)
