@@ -8,6 +8,10 @@ these are built-in expressions, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +25,27 @@ def fold(c) -> Column:
     return F.lower(F.rtrim(_col(c)))
 
 
+@lru_cache(maxsize=1)
+def _accented() -> tuple[str, str]:
+    """Every character whose canonical decomposition is one other character and combining marks, and that other one."""
+    found = []
+    for c in map(chr, range(0x80, sys.maxunicode + 1)):
+        if unicodedata.decomposition(c) and unicodedata.category(c)[0] != "M":
+            plain = "".join(x for x in unicodedata.normalize("NFD", c) if unicodedata.category(x)[0] != "M")
+            if len(plain) == 1 and plain != c:
+                found.append((c, plain))
+    return "".join(c for c, _ in found), "".join(p for _, p in found)
+
+
+def without_accents(c) -> Column:
+    """The text without accents, which are the combining marks of its canonical decomposition.
+
+    So é becomes e, whether written as one character or as two, while ø stays. Korean
+    syllables stay as they are written.
+    """
+    return F.regexp_replace(F.translate(_col(c), *_accented()), r"\p{M}+", "")
+
+
 def like_ci(c, pattern: str) -> Column:
     """LIKE with ``%`` and ``_`` wildcards, ignoring case, over the whole text.
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import wall_clock
+from fleetlens.operators.numbering import running_sum
 from fleetlens.operators.relational import distinct_by
 
 VALID_OPS = ["I", "U", "D"]
@@ -51,6 +52,30 @@ def apply_changes(base: DataFrame, changes: DataFrame, key: str, stop_at=None) -
     return out.select(*base.columns)
 
 
+def version_history(base: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Every state that each row went through, with the changes that began and ended it.
+
+    ``from_lsn`` and ``valid_from`` are null for the base copy, ``to_lsn`` for the current state.
+    The states of all keys are put in one order, in range partitions, so that a key with a great
+    many changes is shared by several tasks.
+    """
+    columns = [c for c in base.columns if c != key]
+    states = counted_changes(changes).select(key, "lsn", "commit_ts", "op", *columns).unionByName(
+        base.select(key, *columns), allowMissingColumns=True)
+    ended = F.coalesce(F.col("op") == "D", F.lit(False))
+    states = states.withColumn("__one", F.lit(1)).withColumn("__row", (~ended).cast("int"))
+    n = running_sum(states, [F.col(key), F.col("lsn").asc_nulls_first()], ["__one", "__row"], ["__place", "__rows"])
+    after = n.select((F.col("__place") - 1).alias("__place"), F.col(key).alias("__key"), F.col("lsn").alias("to_lsn"),
+                     F.col("commit_ts").alias("valid_to"))
+    before = n.groupBy(key).agg(F.min(F.col("__rows") - F.col("__row")).alias("__before"))
+    same = F.col("__key") == F.col(key)
+    return (n.join(after, "__place", "left").where("__row = 1").join(before, key)
+             .select(key, (F.col("__rows") - F.col("__before")).cast("int").alias("version"), F.col("lsn").alias("from_lsn"),
+                     F.when(same, F.col("to_lsn")).alias("to_lsn"), F.col("commit_ts").alias("valid_from"),
+                     F.when(same, F.col("valid_to")).alias("valid_to"),
+                     F.when(same, F.col("to_lsn")).isNull().alias("is_current"), *columns))
+
+
 def table_diff(base: DataFrame, current: DataFrame, key: str) -> DataFrame:
     """Inserts, updates and deletes that turn ``base`` into ``current`` (nulls compare equal)."""
     columns = [c for c in base.columns if c != key]

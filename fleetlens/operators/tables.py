@@ -174,8 +174,12 @@ def assign_identity(df: DataFrame, order_by: Sequence[Column], seed: DataFrame |
 
 
 def constraint_violations(df: DataFrame, primary_key: str, not_null: Sequence[str],
-                          max_length: Mapping[str, int]) -> DataFrame:
-    """One row per broken rule: repeated keys, nulls in required columns, overlong values."""
+                          max_length: Mapping[str, int], unique: Sequence[str] = ()) -> DataFrame:
+    """One row per broken rule: repeated keys, nulls in required columns, overlong values.
+
+    A repeated primary key gives one row; a repeated ``unique`` key gives one for each row that
+    has it. A row with a null in its unique key breaks none.
+    """
     dup = (df.where(F.col(primary_key).isNotNull()).groupBy(primary_key)
              .agg(F.count(F.lit(1)).alias("bad_count")).where(F.col("bad_count") > 1)
              .select(F.lit("primary_key").alias("rule"), F.lit(primary_key).alias("column_name"),
@@ -192,7 +196,13 @@ def constraint_violations(df: DataFrame, primary_key: str, not_null: Sequence[st
                          F.explode(F.array(*checks)).alias("v"))
                  .where(F.col("v").isNotNull())
                  .select("v.rule", "v.column_name", "people_id", "v.bad_count"))
-    return dup.unionByName(per_row)
+    found = dup.unionByName(per_row)
+    if unique:
+        counts = df.groupBy(*unique).agg(F.count(F.lit(1)).alias("bad_count")).where("bad_count > 1")
+        found = found.unionByName(
+            df.select(F.col(primary_key).alias("people_id"), *unique).join(counts, list(unique))
+              .select(F.lit("unique").alias("rule"), F.lit(",".join(unique)).alias("column_name"), "people_id", "bad_count"))
+    return found
 
 
 def table_checksum(a: DataFrame, b: DataFrame) -> DataFrame:

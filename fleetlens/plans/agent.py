@@ -65,11 +65,53 @@ FROM r WHERE e['message'] ILIKE '%operating system error%'
 """
 
 
+def agent_job_status(jobs: DataFrame) -> DataFrame:
+    """Runs, failures, last outcome and last success of every job, also of jobs that never ran.
+
+    A job's row holds its whole history, so its state is worked out where the row is read.
+    """
+    def order(run):
+        return F.struct(run["run_start"], run["instance_id"])
+
+    runs = F.array_distinct(F.transform(
+        F.filter("history", lambda h: h["step_id"] == 0),
+        lambda h: F.struct(*[h[c].alias(c) for c in ("run_start", "instance_id", "run_status", "run_duration_s")])))
+    j = (jobs.select("job_id", "server_name", "name", "is_enabled", runs.alias("runs"))
+             .withColumn("last", F.array_max("runs"))
+             .withColumn("good", F.array_max(F.filter("runs", lambda r: r["run_status"] == 1)))
+             .withColumn("failed", F.filter("runs", lambda r: r["run_status"] == 0)))
+    since = F.filter("failed", lambda r: F.col("good").isNull() | (order(r) > order(F.col("good"))))
+    seconds = F.filter(F.col("runs.run_duration_s"), lambda s: s.isNotNull())
+    total = F.aggregate(seconds, F.lit(0.0), lambda a, s: a + s)
+    return j.select("job_id", "server_name", "name", "is_enabled", F.size("runs").cast("bigint").alias("runs"),
+                    F.size("failed").cast("bigint").alias("failed_runs"), F.col("last.run_start").alias("last_run_start"),
+                    F.col("last.run_status").alias("last_run_status"), F.col("good.run_start").alias("last_success_start"),
+                    F.size(since).cast("bigint").alias("failures_since_success"),
+                    F.try_divide(total, F.size(seconds)).alias("avg_duration_s"))
+
+
+AGENT_JOB_STATUS_SQL = """
+WITH h AS (SELECT job_id, unnest(history) AS e FROM agent_jobs),
+r AS (SELECT DISTINCT ON (job_id, e['instance_id']) job_id, e['instance_id'] AS i, e['run_start'] AS t,
+             e['run_status'] AS s, e['run_duration_s'] AS d FROM h WHERE e['step_id'] = 0),
+n AS (SELECT *, count(*) FILTER (WHERE s = 1) OVER (PARTITION BY job_id ORDER BY t DESC, i DESC) AS later FROM r)
+SELECT j.job_id, server_name, name, is_enabled, count(i) AS runs, count(*) FILTER (WHERE s = 0) AS failed_runs,
+       max(t) AS last_run_start, last(s ORDER BY t, i) AS last_run_status,
+       max(t) FILTER (WHERE s = 1) AS last_success_start,
+       count(*) FILTER (WHERE s = 0 AND later = 0) AS failures_since_success, avg(d) AS avg_duration_s
+FROM agent_jobs j LEFT JOIN n USING (job_id) GROUP BY ALL
+"""
+
+
 # --------------------------------------------------------------------------- jobs over a folder
 
 def run_mail_status(spark: SparkSession, folder: str) -> DataFrame:
     return mail_status(read_table(spark, folder, "mail_items"))
 
 
+def run_agent_job_status(spark: SparkSession, folder: str) -> DataFrame:
+    return agent_job_status(read_table(spark, folder, "agent_jobs"))
+
+
 def run_job_error_report(spark: SparkSession, folder: str) -> DataFrame:
     return job_error_report(read_table(spark, folder, "agent_jobs"), 6, "%operating system error%")

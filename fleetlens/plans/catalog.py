@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import like_ci, quote_name
+from fleetlens.functions.text import like_ci, quote_name, wall_clock
 from fleetlens.operators.relational import distinct_by
 from fleetlens.sources.tables import read_table
 
@@ -259,6 +259,54 @@ FROM latest GROUP BY server_name, database_id
 """
 
 
+def file_growth_forecast(io_samples: DataFrame, trace: DataFrame, volumes: DataFrame, as_of: str, days: int = 30) -> DataFrame:
+    """Days until each file's volume is full, if all files on it go on growing as in the last ``days``.
+
+    Growth is taken from the grow and shrink events of the trace. The days are null where the
+    volume doesn't grow or has no sample.
+    """
+    end = wall_clock(as_of)
+    files = io_samples.where(F.col("sample_ts") <= end).groupBy(*FILE_KEY).agg(F.max_by(
+        F.struct("database_name", "logical_name", "size_pages", F.substring("physical_name", 1, 2).alias("volume")),
+        "sample_ts").alias("f")).select(*FILE_KEY, "f.*")
+    recent = (F.col("start_time") >= end - F.make_dt_interval(F.lit(days))) & (F.col("start_time") < end)
+    resized = distinct_by(trace.where(recent & F.col("event_class").isin(92, 93, 94, 95)), ["server_name", "event_sequence"],
+                          columns=["database_id", "file_name", "event_class", "integer_data"])
+    pages = F.coalesce("integer_data", F.lit(0))
+    grown = resized.groupBy("server_name", "database_id", F.col("file_name").alias("logical_name")).agg(
+        F.sum(F.when(F.col("event_class") <= 93, pages).otherwise(-pages)).alias("pages"))
+    files = files.join(grown, ["server_name", "database_id", "logical_name"], "left").fillna(0, ["pages"])
+    on_volume = files.groupBy("server_name", "volume").agg(F.sum("pages").alias("volume_pages"))
+    free = volumes.where(F.col("sample_ts") <= end).groupBy("server_name", "volume").agg(
+        F.max_by("available_bytes", "sample_ts").alias("free"))
+
+    def per_day(c):
+        return F.col(c) * 8 / 1024 / days
+
+    return (files.join(on_volume.join(free, ["server_name", "volume"], "left"), ["server_name", "volume"])
+            .select(*FILE_KEY, "database_name", "logical_name", "volume", (F.col("size_pages") * 8 / 1024).alias("size_mb"),
+                    per_day("pages").alias("growth_mb_per_day"), per_day("volume_pages").alias("volume_growth_mb_per_day"),
+                    F.when(F.col("volume_pages") > 0, F.col("free") / 1048576 / per_day("volume_pages")).alias("days_to_full")))
+
+
+FILE_GROWTH_FORECAST_SQL = """
+WITH f AS (SELECT *, physical_name[:2] AS volume FROM file_io_samples WHERE sample_ts <= '2026-03-03'
+           QUALIFY row_number() OVER (PARTITION BY server_name, database_id, file_id ORDER BY sample_ts DESC) = 1),
+v AS (SELECT * FROM volume_samples WHERE sample_ts <= '2026-03-03'
+      QUALIFY row_number() OVER (PARTITION BY server_name, volume ORDER BY sample_ts DESC) = 1),
+e AS (SELECT DISTINCT ON (server_name, event_sequence) * FROM trace_events
+      WHERE start_time >= '2026-02-01' AND start_time < '2026-03-03' AND event_class BETWEEN 92 AND 95),
+g AS (SELECT f.*, coalesce((SELECT sum(CASE WHEN event_class < 94 THEN integer_data ELSE -integer_data END) FROM e
+        WHERE e.server_name = f.server_name AND e.database_id = f.database_id AND e.file_name = f.logical_name), 0) AS pages FROM f),
+t AS (SELECT *, pages * 8 / 1024 / 30 AS growth,
+             sum(pages) OVER (PARTITION BY server_name, volume) * 8 / 1024 / 30 AS on_volume FROM g)
+SELECT t.server_name, database_id, file_id, database_name, logical_name, t.volume, size_pages * 8 / 1024 AS size_mb,
+       growth AS growth_mb_per_day, on_volume AS volume_growth_mb_per_day,
+       CASE WHEN on_volume > 0 THEN available_bytes / 1048576 / on_volume END AS days_to_full
+FROM t LEFT JOIN v ON v.server_name = t.server_name AND v.volume = t.volume
+"""
+
+
 def file_io_rates(io_samples: DataFrame) -> DataFrame:
     """Read/write throughput and mean latency between consecutive samples of each file."""
     s = distinct_by(io_samples, [*FILE_KEY, "sample_ts"])
@@ -387,6 +435,11 @@ def run_space_usage(spark: SparkSession, folder: str) -> DataFrame:
     return space_usage(read_table(spark, folder, "file_io_samples"))
 
 
+def run_file_growth_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return file_growth_forecast(*[read_table(spark, folder, t) for t in ("file_io_samples", "trace_events", "volume_samples")],
+                                as_of="2026-03-03 00:00:00")
+
+
 def run_file_io_rates(spark: SparkSession, folder: str) -> DataFrame:
     return file_io_rates(read_table(spark, folder, "file_io_samples"))
 

@@ -89,7 +89,8 @@ def counter_thresholds(samples: DataFrame, run_length: int = 3,
     single window per series numbers the runs.
     """
     rules = rules or DEFAULT_RULES
-    s = (clean_counters(samples)
+    used = {c.lower() for r in rules for c in (r.counter, r.per_counter) if c}
+    s = (clean_counters(samples.where(F.lower("counter_name").isin(*used)))
          .withColumn("__kind", _object_kind())
          .withColumn("__ctr", F.lower("counter_name"))
          .withColumn("__prefix", _instance_prefix()))

@@ -1,17 +1,19 @@
-"""One daily health row per server, combining four telemetry sources.
+"""Reports that combine several telemetry sources of a server.
 
-Each source is reduced to (server_name, day) aggregates on its own - a partial
+For the daily health row, each source is reduced to (server_name, day) aggregates on its own - a partial
 aggregate before any shuffle - and the small per-day results are then joined
 with full outer joins, so no source's rows are ever joined to another's.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlens.operators.intervals import join_overlapping, micros
 from fleetlens.operators.relational import distinct_by
-from fleetlens.plans.counters import SAMPLE_KEY
+from fleetlens.plans.counters import COUNTER_THRESHOLDS_SQL, DEFAULT_RULES, SAMPLE_KEY, counter_thresholds
+from fleetlens.plans.traces import STATEMENT_CLASSES
 from fleetlens.sources.tables import read_table
 
 KEY = ["server_name", "day"]
@@ -72,6 +74,49 @@ LEFT JOIN a USING (server_name, day) LEFT JOIN b USING (server_name, day)
 """
 
 
+def bottleneck_causes(counters: DataFrame, trace: DataFrame) -> DataFrame:
+    """Which applications' statements ran during each sustained processor bottleneck, and their CPU time.
+
+    Redelivered copies are dropped after the join, when only statements of a bottleneck are left,
+    and the text of each top statement is fetched last.
+    """
+    episodes = counter_thresholds(counters, rules=[r for r in DEFAULT_RULES if r.name == "cpu"]).select(
+        "server_name", "start_ts", "end_ts", micros("start_ts").alias("from_us"), micros("end_ts").alias("to_us")).distinct()
+    statements = trace.where(F.col("event_class").isin(STATEMENT_CLASSES)).select(
+        "server_name", "event_sequence", "application_name", "cpu_ms", micros("start_time").alias("start_us"),
+        (micros("start_time") + F.coalesce("duration_us", F.lit(0))).alias("end_us"))
+    episode = ["server_name", "start_ts", "end_ts"]
+    during = join_overlapping(statements, episodes, ["server_name"]).select(
+        *episode, "event_sequence", "application_name", "cpu_ms").distinct()
+    causes = during.groupBy(*episode, "application_name").agg(
+        F.count(F.lit(1)).alias("statements"), F.coalesce(F.sum("cpu_ms"), F.lit(0)).alias("cpu_ms"),
+        F.max_by("event_sequence", F.struct("cpu_ms", -F.col("event_sequence"))).alias("event_sequence"))
+    total = F.sum("cpu_ms").over(Window.partitionBy(*episode))
+    shares = causes.withColumn("cpu_share", F.try_divide(F.col("cpu_ms").cast("double"), total))
+    texts = trace.select("server_name", "event_sequence", F.col("text_data").alias("top_statement"))
+    return shares.join(texts, ["server_name", "event_sequence"]).select(
+        *episode, "application_name", "statements", "cpu_ms", "cpu_share", "top_statement").distinct()
+
+
+BOTTLENECK_CAUSES_SQL = f"""
+WITH episodes AS (SELECT DISTINCT server_name, start_ts, end_ts FROM ({COUNTER_THRESHOLDS_SQL}) WHERE rule = 'cpu'),
+s AS (SELECT DISTINCT ON (server_name, event_sequence) *, start_time + to_microseconds(coalesce(duration_us, 0)) AS done
+      FROM trace_events WHERE event_class IN (10, 12, 41)),
+g AS (SELECT e.*, application_name, count(*) AS statements, CAST(coalesce(sum(cpu_ms), 0) AS BIGINT) AS cpu_ms,
+             first(text_data ORDER BY cpu_ms DESC NULLS LAST, event_sequence) AS top_statement
+      FROM episodes e JOIN s ON s.server_name = e.server_name AND start_time <= end_ts AND done >= start_ts
+      GROUP BY ALL)
+SELECT server_name, start_ts, end_ts, application_name, statements, cpu_ms,
+       cpu_ms / nullif(sum(cpu_ms) OVER (PARTITION BY server_name, start_ts, end_ts), 0) AS cpu_share, top_statement
+FROM g
+"""
+
+
+def run_bottleneck_causes(spark: SparkSession, folder: str) -> DataFrame:
+    return bottleneck_causes(read_table(spark, folder, "perf_counter_samples"),
+                             read_table(spark, folder, "trace_events"))
+
+
 def run_server_health_daily(spark: SparkSession, folder: str) -> DataFrame:
     return server_health_daily(read_table(spark, folder, "trace_events"),
                                read_table(spark, folder, "perf_counter_samples"),

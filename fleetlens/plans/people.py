@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import fold
+from fleetlens.functions.text import fold, without_accents
 from fleetlens.operators import changes as ch
 from fleetlens.operators import layout, profile, tables
 from fleetlens.operators.relational import distinct_by
@@ -23,7 +23,8 @@ from fleetlens.sources.delimited import bulk_export, bulk_import
 from fleetlens.sources.tables import PEOPLE_COLUMNS, read_table, table_path
 
 KEY = "people_id"
-# Declared column rules of the people table: required columns and maximum lengths.
+# Declared rules of the people table: a unique key, required columns and maximum lengths.
+UNIQUE = ["fname", "lname", "phone"]
 NOT_NULL = ["people_id", "lname"]
 MAX_LENGTH = {"fname": 20, "lname": 20, "address1": 100, "city": 50, "state": 50, "zip": 10,
               "country": 50, "phone": 20}
@@ -115,6 +116,31 @@ UNION ALL SELECT 'max_length', 'state', people_id, length(state) FROM people WHE
 UNION ALL SELECT 'max_length', 'zip', people_id, length(zip) FROM people WHERE length(zip) > 10
 UNION ALL SELECT 'max_length', 'country', people_id, length(country) FROM people WHERE length(country) > 50
 UNION ALL SELECT 'max_length', 'phone', people_id, length(phone) FROM people WHERE length(phone) > 20
+UNION ALL SELECT 'unique', 'fname,lname,phone', people_id, n
+FROM (SELECT *, count(*) OVER (PARTITION BY fname, lname, phone) AS n FROM people
+      WHERE fname IS NOT NULL AND lname IS NOT NULL AND phone IS NOT NULL) WHERE n > 1
+"""
+
+PEOPLE_HISTORY_SQL = """
+WITH s AS (
+  SELECT people_id, NULL AS lsn, NULL AS commit_ts, '' AS op, fname, lname, address1, city, state, zip, country, phone
+  FROM people UNION ALL
+  SELECT people_id, lsn, commit_ts, op, fname, lname, address1, city, state, zip, country, phone
+  FROM (SELECT DISTINCT ON (lsn) * FROM change_log WHERE committed AND op IN ('I', 'U', 'D'))),
+n AS (SELECT *, lead(lsn) OVER w AS to_lsn, lead(commit_ts) OVER w AS valid_to FROM s
+      WINDOW w AS (PARTITION BY people_id ORDER BY lsn NULLS FIRST))
+SELECT people_id, row_number() OVER (PARTITION BY people_id ORDER BY lsn NULLS FIRST) AS version, lsn AS from_lsn,
+       to_lsn, commit_ts AS valid_from, valid_to, to_lsn IS NULL AS is_current,
+       fname, lname, address1, city, state, zip, country, phone
+FROM n WHERE op <> 'D'
+"""
+
+PEOPLE_DUPLICATES_SQL = """
+WITH k AS (SELECT *, trim(strip_accents(lower(fname)), ' ') AS f, trim(strip_accents(lower(lname)), ' ') AS l,
+                  trim(strip_accents(lower(city)), ' ') AS c FROM people)
+SELECT people_id, min(people_id) OVER w AS group_id, count(*) OVER w AS group_size, fname, lname, address1, city, phone
+FROM k WHERE f <> '' AND l <> '' AND c <> ''
+WINDOW w AS (PARTITION BY f, l, c) QUALIFY count(*) OVER w > 1
 """
 
 COLUMN_STATS_SQL = """
@@ -209,6 +235,19 @@ def default_workload(spark: SparkSession) -> DataFrame:
 
 # --------------------------------------------------------------------------- jobs over a folder
 
+def people_duplicates(people: DataFrame) -> DataFrame:
+    """People with the same name in the same city, whatever the case, accents or surrounding spaces.
+
+    The group's id is its smallest key. A person without a first name, last name or city matches nobody.
+    """
+    same = ["__fname", "__lname", "__city"]
+    keyed = people.select(KEY, "fname", "lname", "address1", "city", "phone",
+                          *[F.trim(without_accents(F.lower(k[2:]))).alias(k) for k in same])
+    keyed = keyed.where(" AND ".join(f"{k} <> ''" for k in same))
+    groups = keyed.groupBy(*same).agg(F.min(KEY).alias("group_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    return keyed.join(groups, same).select(KEY, "group_id", "group_size", "fname", "lname", "address1", "city", "phone")
+
+
 def _people(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "people")
 
@@ -286,7 +325,7 @@ def run_assign_identity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.constraint_violations(_people(spark, folder), KEY, NOT_NULL, MAX_LENGTH)
+    return tables.constraint_violations(_people(spark, folder), KEY, NOT_NULL, MAX_LENGTH, UNIQUE)
 
 
 def run_column_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,6 +351,14 @@ def run_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
                                     scratch_path(spark, "people-replayed"))
 
 
+def run_people_history(spark: SparkSession, folder: str) -> DataFrame:
+    return ch.version_history(_people(spark, folder), _log(spark, folder), KEY)
+
+
+def run_people_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return people_duplicates(_people(spark, folder))
+
+
 def run_table_diff(spark: SparkSession, folder: str) -> DataFrame:
     people = _people(spark, folder)
     return ch.table_diff(people, ch.apply_changes(people, _log(spark, folder), KEY), KEY)

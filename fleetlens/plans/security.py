@@ -13,8 +13,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import binary_hex, fold, quote_name
+from fleetlens.functions.text import binary_hex, fold, quote_name, without_accents
 from fleetlens.operators.graph import reachability
+from fleetlens.operators.relational import distinct_by
+from fleetlens.plans.traces import STATEMENT_CLASSES
 from fleetlens.sources.tables import read_table
 
 DB = ["server_name", "database_name"]
@@ -48,6 +50,36 @@ WHERE database_name IS NULL AND type IN ('U', 'S', 'G') ORDER BY server_name, na
 """
 
 
+def login_activity(principals: DataFrame, trace: DataFrame) -> DataFrame:
+    """Sign-ins, statements and last use of every server login, used or not; failed logins don't count.
+
+    Traces write login names in varying case, with or without accents. Events are first counted per
+    name as written, so names are compared once each and a busy login is one row before the join.
+    """
+    logins = principals.where(F.col("database_name").isNull() & F.col("type").isin("S", "U", "G")).select(
+        "server_name", "principal_id", "name", "type", "is_disabled", without_accents(F.lower("name")).alias("__key"))
+    events = distinct_by(trace.where((F.col("event_class") != 20) & F.col("login_name").isNotNull()),
+                         ["server_name", "event_sequence"], columns=["login_name", "event_class", "start_time"])
+    per_name = events.groupBy("server_name", "login_name").agg(
+        F.count_if(F.col("event_class") == 14).alias("i"),
+        F.count_if(F.col("event_class").isin(STATEMENT_CLASSES)).alias("s"), F.max("start_time").alias("t"))
+    used = per_name.groupBy("server_name", without_accents(F.lower("login_name")).alias("__key")).agg(
+        F.sum("i").alias("i"), F.sum("s").alias("s"), F.max("t").alias("last_seen"))
+    return logins.join(used, ["server_name", "__key"], "left").select(
+        "server_name", "principal_id", "name", "type", "is_disabled", F.coalesce("i", F.lit(0)).alias("sign_ins"),
+        F.coalesce("s", F.lit(0)).alias("statements"), "last_seen")
+
+
+LOGIN_ACTIVITY_SQL = """
+WITH e AS (SELECT DISTINCT ON (server_name, event_sequence) * FROM trace_events WHERE event_class <> 20)
+SELECT p.server_name, principal_id, name, type, is_disabled, count(*) FILTER (WHERE event_class = 14) AS sign_ins,
+       count(*) FILTER (WHERE event_class IN (10, 12, 41)) AS statements, max(start_time) AS last_seen
+FROM principals p LEFT JOIN e ON e.server_name = p.server_name
+     AND strip_accents(lower(e.login_name)) = strip_accents(lower(p.name))
+WHERE p.database_name IS NULL AND type IN ('S', 'U', 'G') GROUP BY ALL
+"""
+
+
 def union_distinct(principals: DataFrame) -> DataFrame:
     """Server logins, database users and database roles as one set of (server, name, type)."""
     cols = ["server_name", "name", "type"]
@@ -307,6 +339,10 @@ def run_login_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return login_inventory(_p(spark, folder))
 
 
+def run_login_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return login_activity(read_table(spark, folder, "principals"), read_table(spark, folder, "trace_events"))
+
+
 def run_union_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return union_distinct(_p(spark, folder))
 

@@ -1,11 +1,11 @@
 """Delimited text export and import (bulk copy), lossless by construction.
 
-Export writes CSV with a chosen field and row terminator and no header. With
-quoting on (the default) every text value is quoted, so an empty string
-(``""``) and a null (the marker ``\\N``) stay apart, and spaces, terminators and
-line breaks inside values survive. Without quoting nothing can mark a
-terminator inside a value, so the job checks first and fails rather than write
-an ambiguous file.
+Export writes CSV with a chosen field and row terminator and no header. A null is
+written as the marker ``\\N``. A value that looks like a marker gets one more backslash
+in front, which the import takes away again. With quoting on (the default) every text
+value is quoted, so spaces, terminators and line breaks inside values survive. Without
+quoting, an empty string has a marker too (``\\E``), but nothing can mark a terminator
+inside a value, so the job checks first and fails rather than write an ambiguous file.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from fleetlens.operators.numbering import ordinal
 from fleetlens.session import checkpoint_root
 
-UNQUOTED_NULL = "\\N"
+UNQUOTED_NULL, UNQUOTED_EMPTY = "\\N", "\\E"
 
 
 def _options(field_term: str, row_term: str, quoting: bool) -> dict:
@@ -35,14 +35,13 @@ def _options(field_term: str, row_term: str, quoting: bool) -> dict:
     return opts
 
 
-def _unwritable(df: DataFrame, field_term: str, row_term: str, quoting: bool) -> DataFrame:
+def _texts(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def _unwritable(df: DataFrame, field_term: str, row_term: str) -> DataFrame:
     """Rows holding a value that the chosen text form cannot represent."""
-    def bad_value(c):
-        marker = F.col(c) == UNQUOTED_NULL
-        if quoting:
-            return marker
-        return F.col(c).contains(field_term) | F.col(c).contains(row_term) | marker
-    bad = [bad_value(f.name) for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    bad = [F.col(c).contains(field_term) | F.col(c).contains(row_term) for c in _texts(df)]
     if not bad:
         return df.limit(0)
     return df.where(reduce(lambda a, b: a | b, bad))
@@ -51,10 +50,12 @@ def _unwritable(df: DataFrame, field_term: str, row_term: str, quoting: bool) ->
 def bulk_export(df: DataFrame, path: str, field_term: str = "\t", row_term: str = "\n",
                 quoting: bool = True) -> None:
     """Write ``df`` as delimited text files without a header."""
-    if _unwritable(df, field_term, row_term, quoting).limit(1).count() > 0:
-        raise ValueError("a value equals the null marker, or contains a terminator while "
-                         "quoting is off, and cannot be written losslessly")
-    df.write.mode("errorifexists").options(**_options(field_term, row_term, quoting)).csv(path)
+    if not quoting and _unwritable(df, field_term, row_term).limit(1).count() > 0:
+        raise ValueError("a value contains a terminator and cannot be written losslessly without quoting")
+    marked = {c: F.regexp_replace(c, r"^(\\+[NE])\z", r"\\$1") for c in _texts(df)}
+    if not quoting:
+        marked = {c: F.when(F.col(c) == "", UNQUOTED_EMPTY).otherwise(x) for c, x in marked.items()}
+    df.withColumns(marked).write.mode("errorifexists").options(**_options(field_term, row_term, quoting)).csv(path)
 
 
 def bulk_import(spark: SparkSession, path: str, schema: T.StructType | str,
@@ -64,7 +65,9 @@ def bulk_import(spark: SparkSession, path: str, schema: T.StructType | str,
     opts["mode"] = "FAILFAST"
     if quoting:
         opts["emptyValue"] = ""
-    return spark.read.schema(schema).options(**opts).csv(path)
+    rows = spark.read.schema(schema).options(**opts).csv(path)
+    return rows.withColumns({c: F.when(F.col(c) == UNQUOTED_EMPTY, "").otherwise(
+        F.regexp_replace(c, r"^\\(\\+[NE])\z", "$1")) for c in _texts(rows)})
 
 
 def split_rejects(spark: SparkSession, path: str, schema: T.StructType, key: str,

@@ -9,7 +9,7 @@ TABLE_NAMES = [
     "trace_events", "xevent_records", "perf_counter_samples", "activity_snapshots",
     "file_io_samples", "index_usage_samples", "server_databases", "backup_history",
     "principals", "permission_grants", "people", "change_log",
-    "package_objects", "mail_items", "agent_jobs",
+    "package_objects", "mail_items", "agent_jobs", "volume_samples",
 ]
 
 
