@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -22,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tokenizers import Memo, tokenizer_file
+from fleetlens.llm.tokenizers import Memo, keep_latest, tokenizer_file
 from fleetlens.llm.words import slices
 from fleetlens.sources.tables import read_table
 
@@ -132,7 +131,7 @@ _WIDE_SPACE = regex.compile(r" (?:\s|$)")
 _STRETCH = regex.compile(r".+?(?= \S|\Z)", regex.DOTALL)
 
 
-@lru_cache(maxsize=2)
+@keep_latest
 def load_ranks(path: str) -> ByteBpe:
     """The encoder of a rank file: on each line a token in base64 and its rank."""
     with open(path, "rb") as file:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.byte_bpe import SPLIT_PATTERN
 from fleetlens.llm.cutting_stock import Plan
-from fleetlens.llm.tokenizers import tokenizer_file
+from fleetlens.llm.tokenizers import keep_latest, tokenizer_file
 from fleetlens.llm.words import slices
 from fleetlens.operators.numbering import ordinal
 from fleetlens.session import scratch_path
@@ -24,7 +23,7 @@ SPECIAL = "<|endoftext|>"
 _BROADCAST_ROWS = 100_000
 
 
-@lru_cache(maxsize=2)
+@keep_latest
 def load_encoding(ranks: str) -> tiktoken.Encoding:
     """The tokenizer of a rank file; its special token, also where a text spells it out, has the first free id."""
     with open(ranks, "rb") as lines:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import pickle
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetlens.llm.samples import is_held_out, labelled_sample
-from fleetlens.llm.tokenizers import Memo, tokenizer_file
+from fleetlens.llm.tokenizers import Memo, keep_latest, tokenizer_file
 from fleetlens.llm.words import slices
 from fleetlens.sources.tables import read_table
 
@@ -182,7 +181,7 @@ def fit(texts: Iterable[tuple[str, str]], pieces: frozenset[str], rounds: int =
     return model
 
 
-@lru_cache(maxsize=2)
+@keep_latest
 def _restore(model: bytes) -> SegmentModel:
     return SegmentModel(*pickle.loads(model))
 

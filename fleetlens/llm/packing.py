@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlens.llm.packing_plan import plan
-from fleetlens.llm.tokenizers import Memo, tokenizer_file
+from fleetlens.llm.tokenizers import Memo, keep_latest, tokenizer_file
 from fleetlens.llm.words import slices
 from fleetlens.operators.numbering import ordinal
 from fleetlens.session import scratch_path
@@ -53,7 +52,7 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
+@keep_latest
 def load_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tokenizers import Memo, tokenizer_file
+from fleetlens.llm.tokenizers import Memo, keep_latest, tokenizer_file
 from fleetlens.llm.words import slices
 from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
@@ -39,7 +38,7 @@ class PieceCounter:
         return sum(map(self.words.__getitem__, text.split(" ")))
 
 
-@lru_cache(maxsize=2)
+@keep_latest
 def load_counter(model: str) -> PieceCounter:
     return PieceCounter(model)
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Sequence
+from functools import wraps
+
+_latest: dict = {}  # the model that this process used last
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -11,6 +14,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def keep_latest(load: Callable) -> Callable:
+    """Load a model once per process, and give up the one used before, whatever loaded it.
+
+    Spark's Python workers live on from job to job. Without this, one that scores toxicity, then
+    languages, then tokens would hold the word memories of all three.
+    """
+
+    @wraps(load)
+    def loaded(*args):
+        key = load.__module__, load.__qualname__, args
+        if key not in _latest:
+            _latest.clear()
+            _latest[key] = load(*args)
+        return _latest[key]
+
+    return loaded
+
+
 class Memo(dict):
     """Values of a function by argument, a string.
 

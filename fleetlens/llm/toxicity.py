@@ -14,7 +14,6 @@ import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from fleetlens.llm.language_id import letters
 from fleetlens.llm.samples import is_held_out, labelled_sample
-from fleetlens.llm.tokenizers import Memo
+from fleetlens.llm.tokenizers import Memo, keep_latest
 from fleetlens.llm.words import slices
 from fleetlens.sources.tables import read_table
 
@@ -221,7 +220,7 @@ def fit(texts: Sequence[str], toxic: Sequence[bool], rounds: int = 4, landmarks:
     return WordScorer(scorer.weights, scorer.bias + float(limits[best[len(best) // 2]]))
 
 
-@lru_cache(maxsize=2)
+@keep_latest
 def _restore(model: bytes) -> WordScorer:
     return WordScorer(*pickle.loads(model))
 

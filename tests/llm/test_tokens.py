@@ -9,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from fleetlens.llm import byte_bpe, packing, packing_plan, token_counts
-from fleetlens.llm.tokenizers import tokenizer_file
+from fleetlens.llm.tokenizers import keep_latest, tokenizer_file
 
 PARTS = [" ", "  ", "\n", "\t", " ", "　", "a", "B", "é", "é", "'s", "12", "!", "word word", "日本", "\r\n", "\x1c", "\x01", "▁",
          "<s>", "<|endoftext|>", "banana" * 30]
@@ -88,3 +88,19 @@ def test_nothing_to_do(spark, scratch):
     assert byte_bpe.encode_and_decode(none, tokenizer_file("byte_bpe_multi_50k.tiktoken")).count() == 0
     assert token_counts.count_tokens(none, tokenizer_file("piece_bpe_32k.model"), f"{scratch}/c").count() == 0
     assert packing.pack_documents(none, tokenizer_file("word_bpe_49k.json")).count() == 0
+
+
+def test_a_process_holds_the_latest_model_only():
+    loads = []
+
+    @keep_latest
+    def first(name):
+        loads.append(name)
+        return [name]
+
+    @keep_latest
+    def second(name):
+        return [name]
+
+    assert first("a") is first("a") and loads == ["a"]
+    assert second("a") == ["a"] and first("a") == ["a"] and loads == ["a", "a"]
