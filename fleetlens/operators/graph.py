@@ -113,7 +113,7 @@ def walk_from(starts: DataFrame, edges: DataFrame, scope: Sequence[str], node: s
     jumps = [j0]
     links = j0.count()
     while True:
-        if 1 << (len(jumps) - 1) > links:
+        if 1 << (len(jumps) - 1) > max(links, 1):
             raise ValueError("the walk never ends: its links form a cycle")
         prev = jumps[-1]
         nxt = (prev.alias("a").join(prev.alias("b"),

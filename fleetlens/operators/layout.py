@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import fold
+from fleetlens.operators.tables import path_exists
 from fleetlens.session import shuffle_partitions
 
 FILE = "_metadata.file_path"
+LISTED = "version-files"  # table of the files and folders that make up a version
 
 
 def add_lookup_key(df: DataFrame, source: str = "lname", name: str = "lname_key") -> DataFrame:
@@ -36,10 +38,12 @@ def clustered_write(df: DataFrame, keys: Sequence[str], path: str,
 
 
 def read_version(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read every Parquet file under a table version folder, subfolders included."""
+    """Read a table version: the files that it lists, or else every Parquet file under its folder."""
     r = spark.read.option("recursiveFileLookup", "true")
     if schema is not None:
         r = r.schema(schema)
+    if path_exists(spark, f"{path}/{LISTED}"):
+        return r.parquet(*[x.file for x in spark.read.parquet(f"{path}/{LISTED}").collect()])
     return r.parquet(path)
 
 
@@ -76,7 +80,8 @@ def layout_rebuild(spark: SparkSession, path: str, key: str, out: str,
     ``rebuild`` rewrites every file. ``reorganize`` rewrites only files whose
     key range overlaps another file's, group by group of overlapping files
     (each group into its own folder, so a rewritten group never spans a file
-    that was kept); every other file keeps its rows, in a file of its own.
+    that was kept). All other files stay where they are, and the new version
+    lists them, so don't delete the old version's files while the new one is in use.
     """
     src = read_version(spark, path)
     if mode == "rebuild":
@@ -94,15 +99,10 @@ def layout_rebuild(spark: SparkSession, path: str, key: str, out: str,
     order = [F.col("group"), F.col(key).asc_nulls_first()]
     (rows.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
          .write.mode("errorifexists").partitionBy("group").parquet(f"{out}/rewritten"))
-    # Files that overlap nothing keep their rows and their key range: each is
-    # written by one task into a folder of its own (no bytes pass the driver).
-    # Files without a key value have no range; each gets a negative group of its own.
-    alone = groups.where(F.col("group_files") == 1).select("file", "group")
-    (src.withColumn("file", F.col(FILE)).join(moved.select("file"), "file", "left_anti")
-        .join(alone, "file", "left")
-        .withColumn("group", F.coalesce("group", -1 - F.pmod(F.xxhash64("file"), F.lit(2 ** 62)))).drop("file")
-        .repartition("group").write.mode("errorifexists").partitionBy("group")
-        .parquet(f"{out}/kept"))
+    # One row per file: the files that overlap nothing, or have no key value at all, are shared.
+    kept = src.select(F.col(FILE).alias("file")).distinct().join(moved, "file", "left_anti")
+    (kept.unionByName(spark.createDataFrame([(f"{out}/rewritten",)], "file string"))
+         .coalesce(1).write.mode("errorifexists").parquet(f"{out}/{LISTED}"))
     return read_version(spark, out, src.schema)
 
 

@@ -219,6 +219,10 @@ def test_layout_rebuild_and_reorganize(spark, odd_people):
     reorganized = layout.layout_rebuild(spark, mixed, "people_id", out, "reorganize")
     assert rows(reorganized) == rows(odd_people)
     assert layout.layout_fragmentation(spark, out).collect()[0].overlapping_files == 0
+    # The file that overlaps nothing is shared by both versions.
+    file = "_metadata.file_path"
+    alone = {r[0] for r in spark.read.parquet(mixed + "/a").select(file).distinct().collect()}
+    assert alone == {r[0] for r in reorganized.where("people_id < 500").select(file).distinct().collect()}
 
 
 def test_reorganize_keeps_files_without_a_key_apart(spark, odd_people):
