@@ -93,6 +93,15 @@ def table_diff(base: DataFrame, current: DataFrame, key: str) -> DataFrame:
                          for c in columns])
 
 
+def without_changes_of(changes: DataFrame, site: str, since, until) -> DataFrame:
+    """The log without what ``site`` committed from ``since`` up to, but not at, ``until``.
+
+    A change without a commit time stays.
+    """
+    faulty = (F.col("site") == site) & (F.col("commit_ts") >= wall_clock(since)) & (F.col("commit_ts") < wall_clock(until))
+    return changes.where(~F.coalesce(faulty, F.lit(False)))
+
+
 def apply_diff(base: DataFrame, diff: DataFrame, key: str) -> DataFrame:
     """Apply a ``table_diff`` result to ``base`` (upsert inserts and updates, drop deletes)."""
     columns = [c for c in base.columns if c != key]

@@ -9,6 +9,7 @@ session's shared scratch space.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -187,6 +188,30 @@ WHERE b.people_id IS NULL OR c.people_id IS NULL
        OR b.country IS DISTINCT FROM c.country OR b.phone IS DISTINCT FROM c.phone)
 """
 
+UNDO_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT ON (lsn) * FROM change_log WHERE committed AND op IN ('I', 'U', 'D')),
+kept AS (SELECT * FROM c WHERE NOT coalesce(site = 'WEST' AND commit_ts >= TIMESTAMP '2026-02-10'
+                                            AND commit_ts < TIMESTAMP '2026-02-17', false)),
+images AS (SELECT -1 AS lsn, 'I' AS op, people_id, fname, lname, address1, city, state, zip, country, phone FROM people),
+a AS (SELECT people_id, arg_max(op, lsn) AS op,
+             arg_max(row(fname, lname, address1, city, state, zip, country, phone), lsn) AS image
+      FROM (SELECT * FROM images UNION ALL BY NAME
+            SELECT lsn, op, people_id, fname, lname, address1, city, state, zip, country, phone FROM c) GROUP BY people_id),
+b AS (SELECT people_id, arg_max(op, lsn) AS op, max(lsn) AS lsn
+      FROM (SELECT lsn, op, people_id FROM images UNION ALL SELECT lsn, op, people_id FROM kept) GROUP BY people_id),
+r AS (SELECT b.people_id, b.op, x.* EXCLUDE (lsn, op, people_id),
+             row(x.fname, x.lname, x.address1, x.city, x.state, x.zip, x.country, x.phone) AS image
+      FROM b JOIN (SELECT * FROM images UNION ALL BY NAME
+                   SELECT lsn, op, people_id, fname, lname, address1, city, state, zip, country, phone FROM kept) x
+      ON x.people_id = b.people_id AND x.lsn = b.lsn WHERE b.op <> 'D'),
+cur AS (SELECT * FROM a WHERE op <> 'D')
+SELECT coalesce(r.people_id, cur.people_id) AS people_id,
+       CASE WHEN cur.people_id IS NULL THEN 'insert' WHEN r.people_id IS NULL THEN 'delete' ELSE 'update' END AS change,
+       r.fname, r.lname, r.address1, r.city, r.state, r.zip, r.country, r.phone
+FROM cur FULL OUTER JOIN r ON cur.people_id = r.people_id
+WHERE cur.people_id IS NULL OR r.people_id IS NULL OR cur.image IS DISTINCT FROM r.image
+"""
+
 MERGE_REPLICAS_SQL = """
 WITH c AS (SELECT DISTINCT ON (lsn) * FROM change_log WHERE committed AND op IN ('I', 'U', 'D'))
 SELECT people_id,
@@ -364,6 +389,16 @@ def run_table_diff(spark: SparkSession, folder: str) -> DataFrame:
     return ch.table_diff(people, ch.apply_changes(people, _log(spark, folder), KEY), KEY)
 
 
+def run_undo_changes(spark: SparkSession, folder: str, site: str = "WEST", since: dt.datetime = dt.datetime(2026, 2, 10),
+                     until: dt.datetime = dt.datetime(2026, 2, 17)) -> DataFrame:
+    """Store the table as if a site's faulty changes had never come, and list the rows this repairs."""
+    people, log = _people(spark, folder), _log(spark, folder)
+    repaired = tables.write_new_version(
+        ch.apply_changes(people, ch.without_changes_of(log, site, since, until), KEY),
+        [table_path(folder, "people"), table_path(folder, "change_log")], scratch_path(spark, "people-repaired"))
+    return ch.table_diff(ch.apply_changes(people, log, KEY), repaired, KEY)
+
+
 def run_merge_replicas(spark: SparkSession, folder: str) -> DataFrame:
     return ch.merge_replicas(_log(spark, folder), KEY, SITE_PRIORITY)
 

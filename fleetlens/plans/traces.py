@@ -9,6 +9,7 @@ or statement text is combined on the map side before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -173,12 +174,12 @@ LIMIT 20
 
 # Steps that turn a statement into its literal-free fingerprint, applied in order
 # after lower-casing: string literals, the N before such a literal, numbers that
-# are not part of a name (also hexadecimal, with an exponent, or without a leading
-# zero), lists of placeholders, then white space.
+# are not part of a name (also hexadecimal, with an exponent or a currency sign, or without
+# digits on one side of the point), lists of placeholders, then white space.
 FINGERPRINT_STEPS = [
     (r"'[^']*+(?:''[^']*+)*+'", "?"),
-    (r"(^|[^a-z0-9_@#$])n\?", "$1?"),
-    (r"(^|[^a-z0-9_@#$.])(?:0x[0-9a-f]*+|(?:[0-9]++(?:\.[0-9]++)?|\.[0-9]++)(?:e[+-]?[0-9]++)?)", "$1?"),
+    (r"(^|[^\p{L}\p{M}0-9_@#$])n\?", "$1?"),
+    (r"(^|[^\p{L}\p{M}0-9_@#$.])[$]?(?:0x[0-9a-f]*+|(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:e[+-]?[0-9]++)?)", "$1?"),
     (r"\([\s?,]*\?[\s?,]*\)", "(?)"),
     (r"\s+", " "),
 ]
@@ -204,7 +205,24 @@ def statement_fingerprints(trace: DataFrame) -> DataFrame:
         F.max("duration_us").alias("max_duration_us"))
 
 
-STATEMENT_FINGERPRINTS_SQL = """
+def workload_regression(trace: DataFrame, split_at: dt.datetime) -> DataFrame:
+    """What each statement costs before ``split_at`` and from then on: slower, new and gone ones.
+
+    Statements are told apart by fingerprint, so other literals or another case don't matter.
+    """
+    st = _statements(trace, ["cpu_ms", "duration_us", "start_time"]).withColumn("fingerprint", fingerprint("text_data"))
+    periods = {"baseline": F.col("start_time") < wall_clock(split_at), "later": F.col("start_time") >= wall_clock(split_at)}
+    costs = ["cpu_ms", "duration_us"]
+    g = st.groupBy("server_name", "fingerprint").agg(
+        *[F.count(F.when(held, 1)).alias(f"{period}_executions") for period, held in periods.items()],
+        *[F.avg(F.when(held, F.col(c))).alias(f"{period}_{c}") for c in costs for period, held in periods.items()])
+    return g.select("server_name", "fingerprint", "baseline_executions", "later_executions",
+                    "baseline_cpu_ms", "later_cpu_ms", F.try_divide("later_cpu_ms", "baseline_cpu_ms").alias("cpu_ratio"),
+                    "baseline_duration_us", "later_duration_us",
+                    F.try_divide("later_duration_us", "baseline_duration_us").alias("duration_ratio"))
+
+
+_FINGERPRINTED_SQL = """
 WITH st AS (
   SELECT *, trim(
     regexp_replace(
@@ -212,12 +230,15 @@ WITH st AS (
         regexp_replace(
           regexp_replace(
             regexp_replace(lower(text_data), '''[^'']*(''''[^'']*)*''', '?', 'g'),
-            '(^|[^a-z0-9_@#$])n\\?', '\\1?', 'g'),
-          '(^|[^a-z0-9_@#$.])(0x[0-9a-f]*|([0-9]+(\\.[0-9]+)?|\\.[0-9]+)(e[+-]?[0-9]+)?)', '\\1?', 'g'),
+            '(^|[^\\p{L}\\p{M}0-9_@#$])n\\?', '\\1?', 'g'),
+          '(^|[^\\p{L}\\p{M}0-9_@#$.])[$]?(0x[0-9a-f]*|([0-9]+(\\.[0-9]*)?|\\.[0-9]+)(e[+-]?[0-9]+)?)', '\\1?', 'g'),
         '\\([\\s?,]*\\?[\\s?,]*\\)', '(?)', 'g'),
       '\\s+', ' ', 'g')) AS fingerprint
   FROM (SELECT DISTINCT ON (server_name, event_sequence) * FROM trace_events)
   WHERE event_class IN (10, 12, 41) AND text_data IS NOT NULL)
+"""
+
+STATEMENT_FINGERPRINTS_SQL = _FINGERPRINTED_SQL + """
 SELECT server_name, fingerprint, count(*) AS executions,
        count(DISTINCT text_data) AS distinct_texts,
        CAST(coalesce(sum(cpu_ms), 0) AS BIGINT) AS total_cpu_ms,
@@ -226,6 +247,21 @@ SELECT server_name, fingerprint, count(*) AS executions,
 FROM st GROUP BY server_name, fingerprint
 """
 
+WORKLOAD_REGRESSION_SQL = _FINGERPRINTED_SQL + """,
+g AS (SELECT server_name, fingerprint,
+             count(*) FILTER (start_time < TIMESTAMP '2026-02-15') AS baseline_executions,
+             count(*) FILTER (start_time >= TIMESTAMP '2026-02-15') AS later_executions,
+             avg(cpu_ms) FILTER (start_time < TIMESTAMP '2026-02-15') AS baseline_cpu_ms,
+             avg(cpu_ms) FILTER (start_time >= TIMESTAMP '2026-02-15') AS later_cpu_ms,
+             avg(duration_us) FILTER (start_time < TIMESTAMP '2026-02-15') AS baseline_duration_us,
+             avg(duration_us) FILTER (start_time >= TIMESTAMP '2026-02-15') AS later_duration_us
+      FROM st GROUP BY server_name, fingerprint)
+SELECT server_name, fingerprint, baseline_executions, later_executions, baseline_cpu_ms, later_cpu_ms,
+       later_cpu_ms / nullif(baseline_cpu_ms, 0) AS cpu_ratio, baseline_duration_us, later_duration_us,
+       later_duration_us / nullif(baseline_duration_us, 0) AS duration_ratio
+FROM g
+"""
+
 
 # --------------------------------------------------------------------------- errors, logins, DDL
 
@@ -379,6 +415,11 @@ def run_expensive_queries(spark: SparkSession, folder: str) -> DataFrame:
     return expensive_queries(_trace(spark, folder), 20)
 
 
+def run_workload_regression(spark: SparkSession, folder: str,
+                            split_at: dt.datetime = dt.datetime(2026, 2, 15)) -> DataFrame:
+    return workload_regression(read_table(spark, folder, "trace_events"), split_at)
+
+
 def run_statement_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return statement_fingerprints(_trace(spark, folder))
 

@@ -25,6 +25,12 @@ def test_fingerprint_replaces_every_literal(spark):
     assert {r.t: r.f for r in df.select("t", fingerprint("t").alias("f")).collect()} == cases
 
 
+def test_fingerprint_tells_names_from_numbers(spark):
+    cases = {"é5 = 5.": "é5 = ?", "x > $5": "x > ?", "x > $.5 + a$5": "x > ? + a$5", "e\u03015, t1.c2": "e\u03015, t1.c2"}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r.t: r.f for r in df.select("t", fingerprint("t").alias("f")).collect()} == cases
+
+
 def test_backslash_in_a_pattern_stands_for_itself(spark):
     df = spark.createDataFrame([("D:\\Data\\a.mdf",), ("D:data",)], "p string")
     assert [r.p for r in df.where(like_ci("p", "d:\\data%")).collect()] == ["D:\\Data\\a.mdf"]
