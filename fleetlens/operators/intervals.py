@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LEAST, _MOST = 28, 62  # sizes as powers of two, in microseconds: from four and a half minutes on
@@ -43,3 +43,24 @@ def join_overlapping(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> Da
     first_common = F.col("__bucket") == F.greatest("__first", "__from")
     return (pairs.where(first_common & (F.col("start_us") <= F.col("to_us")) & (F.col("end_us") >= F.col("from_us")))
                  .drop("__size", "__bucket", "__first", "__from"))
+
+
+_CHUNK = 86_400_000_000  # one day
+
+
+def series_start(times: DataFrame, key: str, gap_us: int) -> DataFrame:
+    """Add ``start_us``, where the series of each time begins: times at most ``gap_us`` apart belong together.
+
+    ``times`` has each time ``t`` of a key once, in microseconds. Windows hold one day of a key;
+    what a day needs from earlier ones comes from a table with one row per day.
+    """
+    e = times.withColumn("__day", F.col("t") - F.pmod("t", F.lit(_CHUNK)))
+    within, across = Window.partitionBy(key, "__day").orderBy("t"), Window.partitionBy(key).orderBy("__day")
+    last = e.groupBy(key, "__day").agg(F.max("t").alias("__last"))
+    e = e.join(last.select(key, "__day", F.lag("__last").over(across).alias("__before")), [key, "__day"])
+    previous = F.coalesce(F.lag("t").over(within), F.col("__before"))
+    e = e.withColumn("__begins", F.when(previous.isNull() | (F.col("t") - previous > gap_us), F.col("t")))
+    begun = (e.groupBy(key, "__day").agg(F.max("__begins").alias("__begins"))
+              .select(key, "__day", F.max("__begins").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("__open")))
+    start = F.coalesce(F.max("__begins").over(within.rowsBetween(Window.unboundedPreceding, 0)), F.col("__open"))
+    return e.join(begun, [key, "__day"]).withColumn("start_us", start).drop("__day", "__before", "__begins", "__open")

@@ -90,6 +90,14 @@ def agent_job_status(jobs: DataFrame) -> DataFrame:
                     F.try_divide(total, F.size(seconds)).alias("avg_duration_s"))
 
 
+def failed_runs(jobs: DataFrame) -> DataFrame:
+    """Server and start of every run of a job that failed."""
+    runs = F.array_distinct(F.transform(
+        F.filter("history", lambda h: (h["step_id"] == 0) & (h["run_status"] == 0)),
+        lambda h: F.struct(h["run_start"].alias("run_start"), h["instance_id"].alias("instance_id"))))
+    return jobs.select("server_name", F.explode(runs).alias("run")).select("server_name", "run.run_start")
+
+
 AGENT_JOB_STATUS_SQL = """
 WITH h AS (SELECT job_id, unnest(history) AS e FROM agent_jobs),
 r AS (SELECT DISTINCT ON (job_id, e['instance_id']) job_id, e['instance_id'] AS i, e['run_start'] AS t,

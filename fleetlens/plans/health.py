@@ -7,13 +7,17 @@ with full outer joins, so no source's rows are ever joined to another's.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators.intervals import join_overlapping, micros
+from fleetlens.operators.intervals import join_overlapping, micros, series_start
 from fleetlens.operators.relational import distinct_by
+from fleetlens.plans.agent import failed_runs
 from fleetlens.plans.counters import COUNTER_THRESHOLDS_SQL, DEFAULT_RULES, SAMPLE_KEY, counter_thresholds
-from fleetlens.plans.traces import STATEMENT_CLASSES
+from fleetlens.plans.events import EVENT_KEY, deadlock_report
+from fleetlens.plans.traces import ERROR_CLASSES, STATEMENT_CLASSES, clean_trace
 from fleetlens.sources.tables import read_table
 
 KEY = ["server_name", "day"]
@@ -49,6 +53,43 @@ def server_health_daily(trace: DataFrame, counters: DataFrame, snapshots: DataFr
                     "max_cpu_pct", "min_ple", zero("blocked_rows"), zero("backups"))
 
 
+SIGNALS = {"bottleneck": "bottlenecks", "deadlock": "deadlocks", "error": "errors", "job": "failed_jobs"}
+
+
+def incident_timeline(signals: DataFrame, gap_minutes: float = 10) -> DataFrame:
+    """Incidents of each server: alarms that follow one another by at most ``gap_minutes``.
+
+    ``signals`` has ``server_name``, the time ``at`` and the ``kind`` (a key of ``SIGNALS``).
+    Signals without a time don't count. Of those that came first together, the first by name leads.
+    """
+    timed = signals.where("at is not null").groupBy("server_name", "at").agg(
+        *[F.count(F.when(F.col("kind") == kind, 1)).alias(name) for kind, name in SIGNALS.items()],
+        F.min("kind").alias("kind")).withColumn("t", micros("at"))
+    return series_start(timed, "server_name", round(gap_minutes * 60_000_000)).groupBy("server_name", "start_us").agg(
+        F.min("at").alias("start_ts"), F.max("at").alias("end_ts"),
+        *[F.sum(name).alias(name) for name in ("errors", "deadlocks", "failed_jobs", "bottlenecks")],
+        F.min_by("kind", "t").alias("first_signal")).drop("start_us")
+
+
+def alarm_signals(trace: DataFrame, records: DataFrame, jobs: DataFrame, counters: DataFrame,
+                  offset_minutes: int = 0) -> DataFrame:
+    """Severe errors, deadlocks, failed job runs and processor bottlenecks, with server and time."""
+    errors = clean_trace(trace, ["event_class", "severity", "start_time"]).where(
+        F.col("event_class").isin(ERROR_CLASSES) & F.col("severity").between(17, 25))
+    deadlocks = deadlock_report(records).select("server_name", "event_time_utc", *EVENT_KEY).distinct()
+    found = {"error": errors.select("server_name", F.col("start_time").alias("at")),
+             "deadlock": deadlocks.select("server_name", F.timestamp_add(
+                 "MINUTE", F.lit(offset_minutes), F.col("event_time_utc")).alias("at")),
+             "job": failed_runs(jobs).select("server_name", F.col("run_start").alias("at")),
+             "bottleneck": counter_thresholds(counters).where("bottleneck").select("server_name", F.col("start_ts").alias("at"))}
+    return reduce(DataFrame.unionByName, [df.withColumn("kind", F.lit(kind)) for kind, df in found.items()])
+
+
+def run_incident_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    tables = [read_table(spark, folder, t) for t in ("trace_events", "xevent_records", "agent_jobs", "perf_counter_samples")]
+    return incident_timeline(alarm_signals(*tables))
+
+
 SERVER_HEALTH_DAILY_SQL = """
 WITH t AS (SELECT server_name, CAST(start_time AS DATE) AS day,
                   count(*) FILTER (WHERE event_class IN (10, 12, 41)) AS statements,
