@@ -126,7 +126,9 @@ def blocking_pairs(snapshots: DataFrame) -> DataFrame:
     blockers = s.select(*SNAPSHOT, F.col("session_id").alias("blocking_session_id"),
                         F.col("login_name").alias("blocker_login"),
                         F.col("last_sql_text").alias("blocker_text"))
-    j = waiters.join(blockers, [*SNAPSHOT, "blocking_session_id"])
+    # Every session may be a blocker. Their texts take little room in files, where most are
+    # repeats, but would be sent in full to the driver and every task if the side were broadcast.
+    j = waiters.join(blockers.hint("merge"), [*SNAPSHOT, "blocking_session_id"])
     return j.select("server_name", "sample_ts", F.col("session_id").alias("waiter_session_id"),
                     F.col("blocking_session_id").alias("blocker_session_id"), "database_name",
                     "wait_type", "wait_time_ms", "lock_mode", "wait_resource",
@@ -295,8 +297,9 @@ def blocking_chain_history(snapshots: DataFrame) -> DataFrame:
                          F.col("login_name").alias("head_login"),
                          F.col("program_name").alias("head_program"),
                          F.col("last_sql_text").alias("head_text"))
-    j = heads.join(waits, [*SNAPSHOT, "session_id"]) \
-             .join(head_rows, [*SNAPSHOT, "head_session_id"], "left")
+    # Both sides hold every session, so neither is broadcast, however small its files are.
+    j = heads.join(waits.hint("merge"), [*SNAPSHOT, "session_id"]) \
+             .join(head_rows.hint("merge"), [*SNAPSHOT, "head_session_id"], "left")
     return j.groupBy("server_name", "head_login", "head_program").agg(
         F.count_distinct("sample_ts").alias("snapshots"),
         F.count(F.lit(1)).alias("blocked_sessions"),

@@ -104,6 +104,19 @@ def test_top_n_per_server_limits_before_the_shuffle(spark, sf_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_sessions_are_joined_without_a_broadcast(spark, scratch):
+    # Sessions made up for the test: each waits on the one before it, and the first on none.
+    rows = spark.range(1, 200).selectExpr(
+        "'a' AS server_name", "TIMESTAMP_NTZ '2026-01-01 00:00:00' AS sample_ts", "CAST(id AS INT) AS session_id",
+        "CAST(id - 1 AS INT) AS blocking_session_id", "'x' AS login_name", "concat('text ', id) AS last_sql_text")
+    rows.write.parquet(os.path.join(scratch, "activity_snapshots.parquet"))
+    pairs, history = activity.run_blocking_pairs(spark, scratch), activity.run_blocking_chain_history(spark, scratch)
+    assert {(r.waiter_session_id, r.blocker_text) for r in pairs.collect()} == {(i, f"text {i - 1}") for i in range(2, 200)}
+    assert [(r.blocked_sessions, r.sample_text) for r in history.collect()] == [(198, "text 1")]
+    for df in (pairs, history):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ingest_rerun_gives_the_same_table(spark, odd_dir, scratch):
     src = os.path.join(odd_dir, "trace_events.parquet")
     target, q = os.path.join(scratch, "t"), os.path.join(scratch, "q")
