@@ -114,6 +114,18 @@ def test_quality_of_documents_kept_from_training(spark, sf_dir):
     assert good.count(False) <= 0.01 * len(good)
 
 
+def test_every_labelled_document_sets_the_limits(spark):
+    # Made up for the test: good texts have no symbols and bad ones many, but for one that has few.
+    ids = spark.range(32000).where(~is_held_out("id")).withColumnRenamed("id", "doc_id")
+    one = ids.orderBy(F.xxhash64("doc_id").desc()).where("doc_id % 6 = 0").first().doc_id
+    signs = F.when(F.col("doc_id") % 6 > 0, 0).when(F.col("doc_id") == one, 3).otherwise(60 + F.col("doc_id") % 20)
+    words = F.array_join(F.transform(F.sequence(F.lit(10), F.lit(39)), lambda i: F.concat(F.lit("word"), i)), " ")
+    docs = ids.select("doc_id", F.concat(words, F.repeat(F.lit("#"), signs), F.repeat(F.lit("x"), 80 - signs)).alias("text"))
+    labels = ids.select("doc_id", (F.col("doc_id") % 6 > 0).cast("int").alias("quality"))
+    rows = quality.judge_quality(docs, labels).collect()
+    assert {r.doc_id for r in rows if r.kept} == {r.doc_id for r in rows if r.doc_id % 6 > 0}
+
+
 def test_a_few_symbols_do_not_refuse_a_document():
     # Shares made up for the test: good documents have no symbols, bad ones many.
     share = np.r_[np.zeros(300), np.linspace(0.1, 0.4, 30)]
