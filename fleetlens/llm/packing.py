@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,12 +19,14 @@ from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
 _MARK = "\x01"
+# Punctuation right after a letter or digit. Marks of which special tokens consist are left out.
+_WORD_END = re.compile(r"[!#$%&*,.:;?](?<=[A-Za-z0-9].)")
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, a word at a time.
+    """Encodes texts with a tokenizer that drops white space and splits words from punctuation, a word at a time.
 
-    Parts between white space are encoded alone, since no token reaches across it. New
+    Words and the punctuation after them are encoded alone, since no token reaches across. New
     words are encoded many at a time, with a mark between them that is a token of its own.
     """
 
@@ -33,13 +36,13 @@ class WordEncoder:
         self.words = Memo(lambda word: np.array(self.ids(word), "<u4").tobytes())
 
     def ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids  # without places in the text
 
     def learn(self, texts: list[list[str]]) -> None:
         """Encode the words not seen so far."""
         new = [w for w in self.words.missing(set().union(*texts)) if _MARK not in w]
-        for i in range(0, len(new), 2000):
-            part = new[i:i + 2000]
+        for i in range(0, len(new), 50):
+            part = new[i:i + 50]
             ids = np.array(self.ids(f" {_MARK} ".join(part)), "<u4")
             cuts = np.flatnonzero(ids == self.mark[0])
             if len(self.mark) == 1 and len(cuts) == len(part) - 1:
@@ -69,7 +72,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         encoder, end = load_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for begin, texts in slices(batch.column("text")):
-                words = [split_spaces(t or "") for t in texts.to_pylist()]
+                words = [split_parts(t or "") for t in texts.to_pylist()]
                 encoder.learn(words)
                 row, start, ids = [], [], []
                 for i, own in enumerate(words):
@@ -89,9 +92,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         run, f"doc_id {kind}, piece int, start long, length long, ids binary")
 
 
-def split_spaces(text: str) -> list[str]:
-    """Parts of a text between its most common white space; the tokenizer drops the rest."""
-    return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+def split_parts(text: str) -> list[str]:
+    """Parts of a text between its most common white space, which the tokenizer drops, and before punctuation.
+
+    A word is thus the same with and without a comma, so that fewer have to be remembered.
+    """
+    return _WORD_END.sub(r" \g<0>", text).replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -53,6 +53,17 @@ def test_token_counts_equal_the_library_and_fill_the_cache(docs, spark, scratch)
     assert spark.read.parquet(f"{scratch}/cache").count() == docs.select(F.coalesce("text", F.lit(""))).distinct().count()
 
 
+def test_a_word_is_remembered_once_whatever_punctuation_follows():
+    encoder = packing.load_encoder(tokenizer_file("word_bpe_49k.json"))
+    parts = ["a", "B", "é", "e\u0301", "Σ", "1", ",", ".", "'s", "'", "!", "###", "<|endoftext|>", "|", "<", "_", " ", "\n", "\u0338", "日", "\x01"]
+    pick = random.Random(1)
+    for text in ["word, word. word! word"] + ["".join(pick.choices(parts, k=pick.randint(1, 9))) for _ in range(3000)]:
+        found = packing.split_parts(text)
+        encoder.learn([found])
+        assert np.frombuffer(encoder.encode(found), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(set(packing.split_parts("word, word. word! word"))) == 4
+
+
 def test_packing_places_every_piece_once_without_gaps(docs):
     path = tokenizer_file("word_bpe_49k.json")
     encoder = packing.load_encoder(path)
