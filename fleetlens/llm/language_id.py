@@ -77,7 +77,7 @@ class SegmentModel:
                 value = value * _FACTOR + column
             order = np.argsort(value)
             self.index[text.shape[1]] = value[order], owners[order]
-        self.words = Memo(lambda word: self.pack([word])[0], 300_000)
+        self.words = Memo(lambda word: self.pack([word])[0], 200_000)
 
     def rows(self, text: np.ndarray) -> list[np.ndarray]:
         """For one letter, two letters and so on, the table row of the piece that begins at each place."""

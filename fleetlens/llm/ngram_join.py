@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
+from fleetlens.llm.tokenizers import forget_latest
 from fleetlens.llm.words import mix, run_hashes, run_hashes_at, slices, split_words
 from fleetlens.session import checkpoint_root, scratch_path
 from fleetlens.sources.tables import read_table
@@ -125,6 +126,7 @@ def _shingle_order(docs: DataFrame) -> ShingleOrder:
     shift = np.uint64(64 - bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_latest()
         counts = np.zeros(1 << bits, np.uint32)
         for batch in batches:
             for _, texts in slices(batch.column(0)):

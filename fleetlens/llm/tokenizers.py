@@ -32,6 +32,11 @@ def keep_latest(load: Callable) -> Callable:
     return loaded
 
 
+def forget_latest() -> None:
+    """Give up the model that this process used last, before work that needs none, but room."""
+    _latest.clear()
+
+
 class Memo(dict):
     """Values of a function by argument, a string.
 

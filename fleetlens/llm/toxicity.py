@@ -79,7 +79,7 @@ class WordScorer:
         self.table = np.zeros((len(self.alphabet) + 1,) * 3)
         for triple, weight in weights.items():
             self.table[tuple(self.alphabet[c] for c in triple)] = weight
-        self.known = Memo(lambda word: self.pack([word])[0], 400_000)
+        self.known = Memo(lambda word: self.pack([word])[0], 250_000)
 
     def values(self, words: Sequence[str]) -> np.ndarray:
         """How much each word, given as letters, resembles an insult; over 0 if it counts as one."""

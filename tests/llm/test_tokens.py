@@ -9,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from fleetlens.llm import byte_bpe, packing, packing_plan, token_counts
-from fleetlens.llm.tokenizers import keep_latest, tokenizer_file
+from fleetlens.llm.tokenizers import forget_latest, keep_latest, tokenizer_file
 
 PARTS = [" ", "  ", "\n", "\t", " ", "　", "a", "B", "é", "é", "'s", "12", "!", "word word", "日本", "\r\n", "\x1c", "\x01", "▁",
          "<s>", "<|endoftext|>", "banana" * 30]
@@ -115,3 +115,16 @@ def test_a_process_holds_the_latest_model_only():
 
     assert first("a") is first("a") and loads == ["a"]
     assert second("a") == ["a"] and first("a") == ["a"] and loads == ["a", "a"]
+
+
+def test_a_process_can_forget_its_model():
+    loads = []
+
+    @keep_latest
+    def load(name):
+        loads.append(name)
+        return name
+
+    load("a"), load("a")
+    forget_latest()
+    assert load("a") == "a" and loads == ["a", "a"]
