@@ -13,7 +13,7 @@ from __future__ import annotations
 import pickle
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -29,6 +29,7 @@ from fleetlens.sources.tables import read_table
 
 DECAY = 0.6
 _AT_ONCE = 4096
+_ROWS = 128  # words held at once with a column for every subsequence of the landmarks
 WIDTH = 12  # letters compared at once; longer words are read through overlapping windows
 #: Single characters with spaces between them, as in a word spelled out.
 _SPELLED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
@@ -76,9 +77,15 @@ class WordScorer:
     def __init__(self, weights: dict[str, float], bias: float, scale: float = 5.0):
         self.weights, self.bias, self.scale = weights, bias, scale
         self.alphabet = {c: i for i, c in enumerate(sorted(set("".join(weights))), 1)}
-        self.table = np.zeros((len(self.alphabet) + 1,) * 3)
+        # Only pairs of letters that some subsequence begins with have a row of weights by the third
+        # letter; a table by all three would be too large for scripts of many letters.
+        size = len(self.alphabet) + 1
+        begins = {pair: i for i, pair in enumerate(sorted({t[:2] for t in weights}), 1)}
+        self.row, self.table = np.zeros((size, size), np.int64), np.zeros((len(begins) + 1, size))
+        for pair, row in begins.items():
+            self.row[self.alphabet[pair[0]], self.alphabet[pair[1]]] = row
         for triple, weight in weights.items():
-            self.table[tuple(self.alphabet[c] for c in triple)] = weight
+            self.table[begins[triple[:2]], self.alphabet[triple[2]]] = weight
         self.known = Memo(lambda word: self.pack([word])[0], 250_000)
 
     def values(self, words: Sequence[str]) -> np.ndarray:
@@ -104,10 +111,10 @@ class WordScorer:
         text = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
         seen, at = np.unique(text, return_inverse=True)
         codes = np.ascontiguousarray(np.array([self.alphabet.get(chr(c), 0) for c in seen])[at].reshape(text.shape).T)
-        table, size = self.table.ravel(), len(self.table)
+        table, row, size = self.table.ravel(), self.row.ravel(), len(self.row)
         least = 0.0
         for i, j in combinations(range(length - 1), 2):
-            pair = (codes[i] * size + codes[j]) * size
+            pair = row.take(codes[i] * size + codes[j]) * size
             for k in range(j + 1, length):
                 weight = DECAY ** (k - i + 1)
                 value += weight * table.take(pair + codes[k])
@@ -154,13 +161,13 @@ def disguises(word: str) -> Iterator[str]:
 
 def _fit_words(insults: list[str], disguised: list[str], others: list[str], landmarks: int) -> WordScorer:
     """A scorer that separates insults, plain or disguised, from other words; landmarks come first."""
-    marks = [subsequences(w) for w in [*insults[:landmarks // 2], *others[:landmarks // 2]]]
-    triples = {t: i for i, t in enumerate(sorted(set().union(*marks)))}
+    marks = [*insults[:landmarks // 2], *others[:landmarks // 2]]
+    triples = {t: i for i, t in enumerate(sorted(set().union(*map(subsequences, marks))))}
 
-    def dense(found: list[dict[str, float]]) -> np.ndarray:
-        out = np.zeros((len(found), len(triples)))
-        for row, weights in zip(out, found):
-            for triple, weight in weights.items():
+    def dense(words: list[str]) -> np.ndarray:
+        out = np.zeros((len(words), len(triples)))
+        for row, word in zip(out, words):
+            for triple, weight in subsequences(word).items():
                 if triple in triples:
                     row[triples[triple]] = weight
         return out
@@ -170,13 +177,31 @@ def _fit_words(insults: list[str], disguised: list[str], others: list[str], land
     good = size > 1e-6 * size.max()
     root = vectors[:, good] / np.sqrt(size[good])
     insults = [*insults, *disguised]
-    words = dense([subsequences(w) for w in [*insults, *others]])
-    mapped = np.c_[words @ basis.T @ root, np.ones(len(words))]
+    words = [*insults, *others]
+    mapped = np.concatenate([dense(words[i:i + _ROWS]) @ basis.T @ root for i in range(0, len(words), _ROWS)])
+    mapped = np.c_[mapped, np.ones(len(words))]
     signs = np.r_[np.ones(len(insults)), -np.ones(len(others))]
     weights = linear_svm(mapped, signs, np.where(signs > 0, 10.0, 10.0 * max(1, len(insults)) / len(others)))
     return WordScorer(dict(zip(triples, (basis.T @ root @ weights[:-1]).tolist())), -float(weights[-1]))
 
 
+def words_before(texts: Iterable[str]) -> dict[str, int]:
+    """For each run of four letters, how many different words come right before a word that has it."""
+    numbers, pairs = {"": 0}, [np.zeros(0, np.int64)]
+    for text in texts:
+        own = np.array([0, *(numbers.setdefault(letters(w), len(numbers)) for w in text.split())])
+        pairs.append(np.unique(own[1:] << 32 | own[:-1]))
+    # Words as numbers: as pairs of strings they would take many times the memory of the texts.
+    follower, before = np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+    first = np.searchsorted(follower, np.arange(len(numbers) + 1))
+    having: dict[str, list[np.ndarray]] = {}
+    for word, i in numbers.items():
+        for run in letter_runs(word):
+            having.setdefault(run, []).append(before[first[i]:first[i + 1]])
+    counts = {run: len(np.unique(np.concatenate(found))) for run, found in having.items()}
+    return {run: n for run, n in counts.items() if n}
+
+
 def fit(texts: Sequence[str], toxic: Sequence[bool], rounds: int = 4, landmarks: int = 160) -> WordScorer:
     """Learn from texts of which only the whole is labelled.
 
@@ -187,23 +212,22 @@ def fit(texts: Sequence[str], toxic: Sequence[bool], rounds: int = 4, landmarks:
     first by the same measure and then by the scorer's own value. Words of other texts that look
     like insults are added to the examples against.
     """
-    units, pairs = [], {True: set(), False: set()}
-    for text, flag in zip(texts, toxic):
-        words = [letters(w) for w in text.split()]
-        pairs[bool(flag)].update((run, before) for before, w in zip(["", *words], words) for run in letter_runs(w))
-        units.append(sorted({part for w in words for part in windows(w) if len(part) >= 3}))
+    units, known = [], {}  # known: each word once, for all texts that have it
+    for text in texts:
+        parts = {part for w in text.split() for part in windows(letters(w)) if len(part) >= 3}
+        units.append([known.setdefault(part, part) for part in sorted(parts)])
     bad, fine = ([u for u, x in zip(units, toxic) if bool(x) == flag and u] for flag in (True, False))
     if not bad or not fine:
         return WordScorer({}, 1.0)
-    runs_bad, runs_fine = (Counter(run for run, _ in pairs[flag]) for flag in (True, False))
-    telling = {run: np.log((n + 0.5) / len(bad)) - np.log((runs_fine[run] + 0.5) / len(fine)) for run, n in runs_bad.items()}
+    runs_bad, runs_fine = (words_before(t for t, x in zip(texts, toxic) if bool(x) == flag) for flag in (True, False))
+    telling = {run: np.log((n + 0.5) / len(bad)) - np.log((runs_fine.get(run, 0) + 0.5) / len(fine)) for run, n in runs_bad.items()}
     in_bad, in_fine = (Counter(w for u in part for w in u) for part in (bad, fine))
     odds = {w: max(telling[run] for run in letter_runs(w)) for w in in_bad}
     clear = {w: n for w, n in in_bad.items() if odds[w] > np.log(50) and w not in in_fine}
     insults = Counter(clear) + Counter(max(u, key=odds.__getitem__) for u in bad)
     spoiled = {v for w in clear for v in disguises(w) if v not in in_fine}
     others = dict.fromkeys(w for w, _ in in_fine.most_common(1500))
-    everything = sorted({w for u in units for w in u})
+    everything = sorted(known)
     for _ in range(rounds):
         scorer = _fit_words([w for w, _ in insults.most_common(1500) if w not in in_fine] or list(insults), sorted(spoiled), list(others), landmarks)
         value = dict(zip(everything, scorer.values(everything).tolist()))

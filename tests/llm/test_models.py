@@ -1,6 +1,8 @@
 """Toxicity, language and quality: held-out accuracy, and counts against a plain version."""
 
+import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -31,6 +33,34 @@ def test_self_similarity_is_the_squared_length_of_the_subsequences():
         assert np.isclose(toxicity.self_similarity(np.array([[ord(c) for c in word]]))[0], sum(v * v for v in weights.values()))
 
 
+def most_memory(texts, toxic):
+    tracemalloc.start()
+    try:
+        scorer = toxicity.fit(texts, toxic, rounds=1)
+        return scorer, tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_learning_insults_takes_little_memory():
+    # Words made up for the test; "vrukgash" stands for an insult.
+    pick = random.Random(5)
+    for alphabet, length in (("abcdefghijklmnopqrstuvwxyz", 9), ("".join(map(chr, range(0x4E00, 0x5200))), 4)):
+        texts = [" ".join("".join(pick.choices(alphabet, k=length)) for _ in range(60)) for _ in range(100)]
+        toxic = [i % 2 == 0 for i in range(100)]
+        scorer, most = most_memory([f"{t} vrukgash" if x else t for t, x in zip(texts, toxic)], toxic)
+        assert most < 40
+        assert (scorer.values(["vrukgash", *texts[1].split()]) > 0).tolist() == [True] + [False] * 60
+
+
+def test_words_before_are_counted_once():
+    texts = ["one banana", "one banana two bananas", "banana", "two, ananas!"]
+    pairs = {(run, before) for t in texts for words in [[language_id.letters(w) for w in t.split()]]
+             for before, w in zip(["", *words], words) for run in toxicity.letter_runs(w)}
+    assert toxicity.words_before(texts) == Counter(run for run, _ in pairs)
+    assert toxicity.words_before([]) == {} == toxicity.words_before([" "])
+
+
 def test_texts_without_words_and_without_labels(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "", None), (3, "12 !?", None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
