@@ -17,22 +17,30 @@ from fleetlens.session import scratch_path
 from fleetlens.sources.tables import read_table
 
 
+_ROW = ["doc_id", "text"]
+
+
 def _whole_rows(docs: DataFrame) -> DataFrame:
-    """Texts with their whole row in place of the id, so that each row is judged by itself and comes back as it was."""
-    return docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    """Texts with the rest of their row in place of the id, so that each row is judged by itself and comes back as it was."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("doc_id"), "text")
+
+
+def _as_before(judged: DataFrame, docs: DataFrame) -> DataFrame:
+    """Whole rows with the columns of `docs` again."""
+    return judged.select(*(F.col("text") if c == "text" else F.col("doc_id").getField(c).alias(c) for c in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without insults."""
     model = toxicity.train(docs, read_table(spark, folder, "labels"))
-    return toxicity.score_toxicity(_whole_rows(docs), model).where("score < 0.5").select("doc_id.*")
+    return _as_before(toxicity.score_toxicity(_whole_rows(docs), model, _ROW).where("score < 0.5"), docs)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with letters, at least half of which occur in one of the learned languages."""
     model = language_id.train(docs, tokenizer_file("piece_bpe_32k.model"))
-    told = language_id.identify(_whole_rows(docs), model)
-    return told.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("known_letters") >= 0.5)).select("doc_id.*")
+    told = language_id.identify(_whole_rows(docs), model, _ROW)
+    return _as_before(told.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("known_letters") >= 0.5)), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pickle
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -196,10 +196,10 @@ def train(docs: DataFrame, vocabulary_model: str, language: str = "lang", sample
     return pickle.dumps((model.languages, model.pieces))
 
 
-def identify(docs: DataFrame, model: bytes) -> DataFrame:
+def identify(docs: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Language of every text.
 
-    Returns doc_id, lang_pred, score (its probability against the other languages of the model)
+    Returns the columns to `keep`, lang_pred, score (its probability against the other languages of the model)
     and known_letters (the share of its letters that any learned word has), a row for each row of
     `docs`. A text that is null or has no letter is `und` with score 0, and so is every text if
     the model has no language. Repeated rows are judged alike.
@@ -218,11 +218,11 @@ def identify(docs: DataFrame, model: bytes) -> DataFrame:
                     for i, best in zip(told, likely.argmax(1)):
                         names[i] = known.languages[best]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(begin, len(texts)), pa.array(names, pa.string()), pa.array(scores), pa.array(letters_known)],
-                    ["doc_id", "lang_pred", "score", "known_letters"])
+                    [*(batch.column(c).slice(begin, len(texts)) for c in keep), pa.array(names, pa.string()), pa.array(scores), pa.array(letters_known)],
+                    [*keep, "lang_pred", "score", "known_letters"])
 
-    kind = (StructType([docs.schema["doc_id"]]).add("lang_pred", "string").add("score", "double").add("known_letters", "double"))
-    return docs.select("doc_id", "text").mapInArrow(run, kind)
+    kind = (StructType([docs.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double").add("known_letters", "double"))
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, kind)
 
 
 def run_language_id(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -118,8 +118,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     lengths = sorted(counts)
     before = dict(zip(lengths, np.cumsum([0, *(counts[n] for n in lengths)]).tolist()))
     runs = [(r.length, before[r.length] + r.first, r.count, r.sequence, r.per, r.offset) for r in plan(counts, capacity)]
+    # As an Arrow table: for a list of rows, executors would start more Python processes.
+    columns = [pa.array(c) for c in np.array(runs, np.int64).reshape(-1, 6).T]
     places = pieces.sparkSession.createDataFrame(
-        runs, "length long, __first long, __count long, __sequence long, __per long, __offset long")
+        pa.table(columns, ["length", "__first", "__count", "__sequence", "__per", "__offset"]))
     numbered = ordinal(pieces, [F.col("length"), F.col("doc_id"), F.col("piece")], "__number")
     at = F.col("__number") - 1 - F.col("__first")
     return (numbered.join(F.broadcast(places), "length").where((at >= 0) & (at < F.col("__count")))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable, Iterable, Sequence
 from functools import wraps
 
+import pyarrow as pa
+
 _latest: dict = {}  # the model that this process used last
 
 
@@ -25,7 +28,7 @@ def keep_latest(load: Callable) -> Callable:
     def loaded(*args):
         key = load.__module__, load.__qualname__, args
         if key not in _latest:
-            _latest.clear()
+            forget_latest()
             _latest[key] = load(*args)
         return _latest[key]
 
@@ -33,8 +36,14 @@ def keep_latest(load: Callable) -> Callable:
 
 
 def forget_latest() -> None:
-    """Give up the model that this process used last, before work that needs none, but room."""
+    """Give up the model that this process used last, before work that needs none, but room.
+
+    A model and its word memory refer to each other, so they stay until garbage is collected. That
+    rarely happens by itself, since it is not set off by strings.
+    """
     _latest.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
 
 
 class Memo(dict):

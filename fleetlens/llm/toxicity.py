@@ -260,8 +260,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 1000) -> bytes:
     return pickle.dumps((scorer.weights, scorer.bias))
 
 
-def score_toxicity(docs: DataFrame, model: bytes) -> DataFrame:
-    """Toxicity of every text: doc_id and score, 0 to 1, a row for each row of `docs`.
+def score_toxicity(docs: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Toxicity of every text: the columns to `keep` and score, 0 to 1, a row for each row of `docs`.
 
     From 0.5 on a text counts as toxic. A null text, or one without a word, has score 0.
     """
@@ -270,11 +270,11 @@ def score_toxicity(docs: DataFrame, model: bytes) -> DataFrame:
         scorer = _restore(model)
         for batch in batches:
             for begin, texts in slices(batch.column("text")):
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(begin, len(texts)),
-                                                  pa.array(scorer.scores(texts.to_pylist()))], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(begin, len(texts)) for c in keep),
+                                                  pa.array(scorer.scores(texts.to_pylist()))], [*keep, "score"])
 
-    kind = StructType([docs.schema["doc_id"]]).add("score", "double")
-    return docs.select("doc_id", "text").mapInArrow(run, kind)
+    kind = StructType([docs.schema[c] for c in keep]).add("score", "double")
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, kind)
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,7 +53,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[places[0]:places[-1]], places - places[0]
 
 
-def slices(texts: pa.Array, size: int = 4_000_000) -> Iterator[tuple[int, pa.Array]]:
+def slices(texts: pa.Array, size: int = 1_000_000) -> Iterator[tuple[int, pa.Array]]:
     """The texts in consecutive parts of about `size` bytes, one text at least, with their index."""
     begin, (_, places) = 0, utf8(texts)
     while begin < len(texts):

@@ -1,6 +1,7 @@
 """Tokenizing, counting and packing, compared with the tokenizer libraries. All texts are made up."""
 
 import random
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -128,3 +129,10 @@ def test_a_process_can_forget_its_model():
     load("a"), load("a")
     forget_latest()
     assert load("a") == "a" and loads == ["a", "a"]
+
+
+def test_a_forgotten_model_leaves_memory():
+    model = weakref.ref(packing.load_encoder(tokenizer_file("word_bpe_49k.json")))
+    assert model() is not None
+    keep_latest(lambda: "another model")()
+    assert model() is None
